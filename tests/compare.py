@@ -32,12 +32,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -57,4 +57,4 @@ def assert_same_rows(df, con, sql: str, show: int = 5) -> None:
         missing = list((want - got).elements())[:show]
         raise AssertionError(
             f"rows differ: spark {sum(got.values())}, sql {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in sql: {missing}")
+            f"only in spark: {str(extra)[:1500]}\nonly in sql: {str(missing)[:1500]}")
