@@ -287,3 +287,17 @@ SELECT p.program, list(struct_pack(project_code := p.project_code, stage := p.st
   milestones := coalesce(pm.ms, [])) ORDER BY p.project_code) AS projects
 FROM projects p LEFT JOIN pm ON pm.project_code = p.project_code GROUP BY p.program
 """
+
+
+# --- Extracts -------------------------------------------------------------------
+
+def write_category_extracts(projects: DataFrame, target: str, by: str = "business_category") -> DataFrame:
+    """One UTF-8 CSV extract with header per category (null has its own);
+    returns each project with the extract folder it went to."""
+    writers.write_delimited(projects, target, split_by=by)
+    folder = F.concat(F.lit(f"{by}="), F.coalesce(F.col(by), F.lit("__HIVE_DEFAULT_PARTITION__")))
+    return projects.select("project_code", folder.alias("extract"))
+
+
+def write_delimited_extracts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return write_category_extracts(load(spark, tables_dir, "projects"), target or scratch_path(spark, "extracts"))

@@ -109,3 +109,19 @@ def test_study_feed_round_trip(spark, data_root, scale, scratch):
                        for i in v["issues"] for x in i.values())
     shards = glob.glob(f"{scratch}/studies/part=*/*.txt")
     assert sum(len(json.load(open(s))["Study"]) for s in shards) == len(cohort)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_category_extracts_round_trip(spark, data_root, scale, scratch):
+    tables = f"{data_root}/{scale}"
+    listed = {r.project_code: r.extract for r in pr.write_delimited_extracts(spark, tables, f"{scratch}/x").collect()}
+    projects = rows(tables, "projects")
+    assert len(listed) == len(projects)
+    back = spark.read.option("header", True).csv(f"{scratch}/x")
+    got = sorted((r.project_code, r.business_category) for r in back.select("project_code", "business_category")
+                 .collect())
+    assert got == sorted((p["project_code"], p["business_category"]) for p in projects)
+    for p in projects:
+        cat = p["business_category"]
+        assert listed[p["project_code"]] == f"business_category={cat if cat is not None else '__HIVE_DEFAULT_PARTITION__'}"
+    assert len(glob.glob(f"{scratch}/x/business_category=*")) == len({p["business_category"] for p in projects})
