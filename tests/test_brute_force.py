@@ -125,3 +125,35 @@ def test_category_extracts_round_trip(spark, data_root, scale, scratch):
         cat = p["business_category"]
         assert listed[p["project_code"]] == f"business_category={cat if cat is not None else '__HIVE_DEFAULT_PARTITION__'}"
     assert len(glob.glob(f"{scratch}/x/business_category=*")) == len({p["business_category"] for p in projects})
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_new_achievements_against_lists(spark, data_root, scale):
+    from milepost.plans import milestones as ms
+    from milepost.plans import portfolio as pf
+
+    tables = f"{data_root}/{scale}"
+    projects = spark.read.parquet(f"{tables}/projects.parquet")
+    miles = spark.read.parquet(f"{tables}/milestones.parquet")
+    now = {(r.project_code, r.label) for r in pf.achievement_rows(miles, projects, pf.AS_OF).collect()}
+    before = pf.master(projects, miles, pf.PREVIOUS_RUN).select("project_code", "achievements").collect()
+    stored = {(r.project_code, x.strip()) for r in before if r.achievements for x in r.achievements.split(",")}
+    got = [(r.project_code, r.label) for r in pf.new_achievements(spark, tables).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == now - stored
+    assert all(label.endswith("Achieved") for _, label in got)
+    assert ms.ACHIEVEMENT_YEAR == pf.AS_OF.year
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_portfolio_master_one_row_per_mapped_project(spark, data_root, scale):
+    from milepost.plans import portfolio as pf
+
+    tables = f"{data_root}/{scale}"
+    out = pf.portfolio_master(spark, tables)
+    codes = [r.project_code for r in out.select("project_code").collect()]
+    assert len(codes) == len(set(codes))
+    projects = rows(tables, "projects")
+    want = {p["project_code"] for p in projects
+            if p["status"] is not None and p["status"].strip().lower() in pf.STATUS_MAP and p["stage"] in pf.STAGE_MAP}
+    assert set(codes) == want
