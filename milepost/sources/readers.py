@@ -103,3 +103,53 @@ def read_sql(spark: SparkSession, url: str, query: str, partition_column: str |
         raise ValueError("a partitioned read needs lower and upper bounds of the partition column")
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=props)
+
+
+def _unzip_member(batches: Iterator[pd.DataFrame], member: str) -> Iterator[pd.DataFrame]:
+    import io
+    import zipfile
+
+    for batch in batches:
+        texts = []
+        for content in batch["content"]:
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    texts.append(z.read(member).decode("utf-8"))
+            except (zipfile.BadZipFile, KeyError):
+                texts.append(None)
+        yield pd.DataFrame({"path": batch["path"], "modified": batch["modificationTime"], "json": texts})
+
+
+def read_zipped_json(spark: SparkSession, path: str, member: str, schema: T.StructType | None = None,
+                     latest_only: bool = False, glob: str = "*.zip") -> DataFrame:
+    """One JSON member of each zip under ``path`` (or of the newest zip only;
+    ties go to the greatest path): (path, modified, json text[, doc]).
+
+    Zips are read by Spark (``binaryFile``) and opened inside the tasks; a zip
+    without the member, or not a zip, gives null text.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path) \
+        .select("path", "modificationTime", "content")
+    if latest_only:
+        files = files.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).limit(1)
+    out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified", T.TimestampType()),
+                               T.StructField("json", T.StringType())])
+    out = files.mapInPandas(lambda it: _unzip_member(it, member), out_schema)
+    return out.withColumn("doc", F.from_json("json", schema)) if schema is not None else out
+
+
+def load_with_quarantine(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
+                         header: bool = True, load_type: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read delimited files by pattern; rows that do not fit ``schema`` go to
+    the quarantine with their file, raw line and load type. Returns (good, rejects)."""
+    corrupt = "_corrupt_record"
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    full = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
+    rows = (spark.read.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", corrupt).schema(full).csv(path)
+            .withColumn("_file", F.col("_metadata.file_path")))
+    good = rows.where(F.col(corrupt).isNull()).drop(corrupt, "_file")
+    bad = rows.where(F.col(corrupt).isNotNull()).select(F.col("_file").alias("file"), F.col(corrupt).alias("line"),
+                                                         F.lit(load_type).cast("string").alias("load_type"))
+    return good, bad
