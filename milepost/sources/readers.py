@@ -141,7 +141,8 @@ def read_zipped_json(spark: SparkSession, path: str, member: str, schema: T.Stru
 def load_with_quarantine(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
                          header: bool = True, load_type: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read delimited files by pattern; rows that do not fit ``schema`` go to
-    the quarantine with their file, raw line and load type. Returns (good, rejects)."""
+    the quarantine with their file, raw line, load type and the fields that did
+    parse. Returns (good, rejects)."""
     corrupt = "_corrupt_record"
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
@@ -150,6 +151,10 @@ def load_with_quarantine(spark: SparkSession, path: str, schema: T.StructType |
             .option("columnNameOfCorruptRecord", corrupt).schema(full).csv(path)
             .withColumn("_file", F.col("_metadata.file_path")))
     good = rows.where(F.col(corrupt).isNull()).drop(corrupt, "_file")
+    # The rejects also carry what did parse (as JSON), which keeps the scan
+    # reading real columns: Spark refuses scans that read only the corrupt column.
+    parsed = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]))
     bad = rows.where(F.col(corrupt).isNotNull()).select(F.col("_file").alias("file"), F.col(corrupt).alias("line"),
-                                                         F.lit(load_type).cast("string").alias("load_type"))
+                                                         F.lit(load_type).cast("string").alias("load_type"),
+                                                         parsed.alias("parsed"))
     return good, bad
