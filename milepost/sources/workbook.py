@@ -1,0 +1,135 @@
+"""Decode the first sheet of an Office Open XML workbook (.xlsx) to text rows.
+
+A workbook is a zip of XML parts: ``xl/workbook.xml`` lists the sheets in tab
+order, its relationships part names each sheet's file, ``xl/sharedStrings.xml``
+holds the text cells share, and ``xl/styles.xml`` says which number formats
+are dates. This module reads only what a first-sheet table needs (values, not
+formatting) and runs inside Spark tasks, one workbook at a time.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+# Built-in number formats that display a date or time (ECMA-376 part 1, 18.8.30).
+BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+
+# Day zero of the workbook date system used by default (1900 system, with its
+# phantom 29 February 1900 absorbed by starting on 30 December 1899).
+EPOCH_1900 = dt.datetime(1899, 12, 30)
+EPOCH_1904 = dt.datetime(1904, 1, 1)
+
+
+def _text(node: ET.Element | None) -> str:
+    """All text of a string item, rich-text runs included, phonetic runs not."""
+    if node is None:
+        return ""
+    phonetic = {id(t) for r in node.iter(MAIN + "rPh") for t in r.iter(MAIN + "t")}
+    return "".join(el.text for el in node.iter(MAIN + "t") if el.text and id(el) not in phonetic)
+
+
+def _is_date_format(code: str) -> bool:
+    plain = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code).lower()
+    return bool(re.search(r"[dmyhs]", plain)) and "general" not in plain
+
+
+def _date_styles(z: zipfile.ZipFile) -> list[bool]:
+    try:
+        root = ET.fromstring(z.read("xl/styles.xml"))
+    except KeyError:
+        return []
+    custom = {int(f.get("numFmtId")): _is_date_format(f.get("formatCode", ""))
+              for f in root.iter(MAIN + "numFmt")}
+    xfs = root.find(MAIN + "cellXfs")
+    flags = []
+    for xf in (xfs if xfs is not None else []):
+        fid = int(xf.get("numFmtId", "0"))
+        flags.append(custom.get(fid, fid in BUILTIN_DATE_FORMATS))
+    return flags
+
+
+def _first_sheet_part(z: zipfile.ZipFile) -> tuple[str, bool]:
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    pr = book.find(MAIN + "workbookPr")
+    date1904 = pr is not None and pr.get("date1904", "0") in ("1", "true")
+    sheet = book.find(f"{MAIN}sheets/{MAIN}sheet")
+    if sheet is None:
+        raise ValueError("workbook has no sheets")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.iter(PKG_REL + "Relationship") if r.get("Id") == sheet.get(DOC_REL))
+    part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+    return part, date1904
+
+
+def _column_index(ref: str) -> int:
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def _number_text(raw: str) -> str:
+    value = float(raw)
+    return str(int(value)) if value.is_integer() and abs(value) < 2 ** 53 else repr(value)
+
+
+def _date_text(raw: str, epoch: dt.datetime) -> str:
+    return (epoch + dt.timedelta(seconds=round(float(raw) * 86400))).isoformat(sep=" ")
+
+
+def first_sheet_rows(content: bytes) -> list[list[str | None]]:
+    """Rows of the first sheet as lists of text (None for an empty cell).
+
+    Numbers keep their shortest text (whole numbers without a decimal point),
+    date-formatted numbers become ``yyyy-mm-dd hh:mm:ss``, booleans ``TRUE`` or
+    ``FALSE``, and formulas give their cached value.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        part, date1904 = _first_sheet_part(z)
+        epoch = EPOCH_1904 if date1904 else EPOCH_1900
+        try:
+            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(MAIN + "si")]
+        except KeyError:
+            shared = []
+        dates = _date_styles(z)
+        sheet = ET.fromstring(z.read(part))
+    rows: list[list[str | None]] = []
+    for row in sheet.iter(MAIN + "row"):
+        index = int(row.get("r", len(rows) + 1)) - 1
+        while len(rows) < index:
+            rows.append([])
+        cells: list[str | None] = []
+        for c in row.iter(MAIN + "c"):
+            col = _column_index(c.get("r", "")) if c.get("r") else len(cells)
+            kind = c.get("t", "n")
+            v = c.find(MAIN + "v")
+            raw = v.text if v is not None else None
+            if kind == "inlineStr":
+                value = _text(c.find(MAIN + "is"))
+            elif raw is None:
+                value = None
+            elif kind == "s":
+                value = shared[int(raw)]
+            elif kind == "b":
+                value = "TRUE" if raw == "1" else "FALSE"
+            elif kind in ("str", "e"):
+                value = raw
+            else:
+                style = int(c.get("s", "0"))
+                is_date = style < len(dates) and dates[style]
+                value = _date_text(raw, epoch) if is_date else _number_text(raw)
+            while len(cells) < col:
+                cells.append(None)
+            cells.append(value)
+        rows.append(cells)
+    return rows
