@@ -3,9 +3,10 @@
 Group-wise work is written so that no group has to fit in one task: a first
 row per key is a partial ``min_by`` aggregation (combined map-side), values
 from an anchor row are joined back (adaptive execution splits a skewed join
-partition), and row numbers are counted over range-partitioned pieces of a
-group. Plain windows are used only over inputs already reduced to a bounded
-number of rows per key.
+partition), and row numbers are counted by a plain window only for groups of
+a checked, bounded size, and over range-partitioned pieces for larger ones.
+Other plain windows run only over inputs already reduced to a bounded number
+of rows per key.
 """
 
 from __future__ import annotations
@@ -32,21 +33,19 @@ def rows_at_minimum(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     return df.join(mins, on=cond, how="left_semi")
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "rn",
-                pieces: int | None = None) -> DataFrame:
-    """Add a 1-based row number per key group in ``order`` (which must be total).
+# Rows of one group that a single task numbers with a plain window: sorting a
+# million rows fits comfortably in one task's memory.
+SMALL_GROUP_ROWS = 1_000_000
 
-    The rows are range-partitioned on (keys, order), so one large group is
-    spread over several pieces. Each piece numbers its rows locally, and a
-    small table of piece sizes per group turns local numbers into group-wide
-    ones. The pieces are checkpointed first because range boundaries come from
-    sampling and must be the same for the counts and the local numbers. With
-    no keys the whole table is numbered consecutively.
-    """
-    spark = df.sparkSession
-    n = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+def _window_numbers(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*sort_exprs(order)) if keys else Window.orderBy(*sort_exprs(order))
+    return df.withColumn(name, F.row_number().over(w).cast("long"))
+
+
+def _ranged_numbers(df: DataFrame, keys: list[str], order: list[str], name: str, pieces: int) -> DataFrame:
     sort = [F.col(k).asc_nulls_first() for k in keys] + sort_exprs(order)
-    ranged = (df.repartitionByRange(n, *sort)
+    ranged = (df.repartitionByRange(pieces, *sort)
               .withColumn("_piece", F.spark_partition_id())
               .checkpoint(eager=True))
     local = ranged.withColumn(
@@ -60,6 +59,36 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "r
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
 
 
+def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "rn",
+                pieces: int | None = None, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+    """Add a 1-based row number per key group in ``order`` (which must be total).
+
+    Group sizes are counted first (a partial aggregation). Groups of at most
+    ``small_group_rows`` rows - nearly all of them - are numbered by a plain
+    window, one group per task. Larger groups are range-partitioned on
+    (keys, order) into ``pieces`` so one hot group is spread over many tasks;
+    each piece numbers its rows locally and a small table of piece sizes per
+    group turns local numbers into group-wide ones. Those rows are
+    checkpointed first because range boundaries come from sampling and must be
+    the same for the counts and the local numbers. The large-group key table
+    has at most (rows / ``small_group_rows``) entries. With no keys the whole
+    table is one group.
+    """
+    n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not keys:
+        if df.limit(small_group_rows + 1).count() <= small_group_rows:
+            return _window_numbers(df, keys, order, name)
+        return _ranged_numbers(df, keys, order, name, n)
+    sizes = df.groupBy(*[F.col(k).alias("_sk_" + k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.where(F.col("_rows") > small_group_rows).drop("_rows")
+    if large.isEmpty():
+        return _window_numbers(df, keys, order, name)
+    cond = [F.col(k).eqNullSafe(F.col("_sk_" + k)) for k in keys]
+    small = df.join(large, on=cond, how="left_anti")
+    big = df.join(large, on=cond, how="left_semi")
+    return _window_numbers(small, keys, order, name).unionByName(_ranged_numbers(big, keys, order, name, n))
+
+
 def number_repeats(df: DataFrame, keys: list[str], label: str, order: list[str],
                    out: str = "label") -> DataFrame:
     """Repeated names within a group become ``X``, ``X1``, ``X2`` in ``order``."""

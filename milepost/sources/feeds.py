@@ -5,8 +5,9 @@ Records are serialised on the executors (``to_json`` over a struct). A feed
 is written as numbered shards, ``part=0``, ``part=1``, ..., each a complete
 document with the same envelope and a slice of the records, so no single task
 or the driver ever holds the whole feed; reading the shards in number order
-gives the records in feed order. The shard count is a parameter; keep each
-shard well inside one task's memory (tens of MB).
+gives the records in feed order. Unless given, the shard count follows the
+records' total size (about ``SHARD_BYTES`` per shard), so a shard stays well
+inside one task's memory however large the feed grows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ RUN_DATE_FORMAT = "%d-%b-%Y"
 RUN_DATE_TIME_FORMAT = "%m/%d/%Y %H:%M:%S"
 FEED_DATE_PATTERN = "yyyy/MM/dd"
 
+# Target size of one feed shard; one task builds each shard in memory.
+SHARD_BYTES = 64 * 1024 * 1024
+
 # Text values that count as empty in a feed and are left out.
 EMPTY_TEXT = ["", "nan", "NaN", "None"]
 
@@ -75,13 +79,23 @@ def json_records(df: DataFrame, key: str, columns: list[str] | None = None, out:
     return pruned.select(F.col("_feed_key").alias(key), F.to_json(F.struct(*cols), options).alias(out))
 
 
+def shard_count(df: DataFrame, text: str, shard_bytes: int = SHARD_BYTES) -> int:
+    """Shards needed to keep each under ``shard_bytes`` of ``text`` (one
+    aggregation; callers pass checkpointed records, so it is a cheap scan)."""
+    total = df.agg(F.sum(F.length(F.col(text)) + 2)).first()[0] or 0
+    return max(1, -(-int(total) // shard_bytes))
+
+
 def write_json_feed(records: DataFrame, path: str, root: str, run_at: dt.datetime, order: str,
-                    record: str = "record", source: str | None = None, parts: int = 8) -> str:
-    """Write ``{"Metadata": {...}, root: [records...]}`` as ``parts`` shards.
+                    record: str = "record", source: str | None = None, parts: int | None = None,
+                    shard_bytes: int = SHARD_BYTES) -> str:
+    """Write ``{"Metadata": {...}, root: [records...]}`` as shards.
 
     Records are range-partitioned on ``order`` so shard ``i`` holds the i-th
-    slice of the feed, sorted within. Returns ``path``.
+    slice of the feed, sorted within. ``parts`` shards, or as many as keep
+    each near ``shard_bytes``. Returns ``path``.
     """
+    parts = parts or shard_count(records, record, shard_bytes)
     head = json.dumps({"Metadata": metadata(run_at, source)})[:-1] + f", {json.dumps(root)}: ["
     ranged = records.select(F.col(order).alias("_o"), F.col(record).alias("_r")).repartitionByRange(parts, "_o")
     shards = (ranged.withColumn("part", F.spark_partition_id())
@@ -114,10 +128,12 @@ def xml_cells(df: DataFrame, key: str, columns: list[str], element: str = "Value
                         F.col("_c.column_index").alias("column_index"), text.alias("element"))
 
 
-def write_xml_feed(cells: DataFrame, path: str, key: str, run_at: dt.datetime, parts: int = 8,
-                   root: str = "PortfolioData") -> str:
+def write_xml_feed(cells: DataFrame, path: str, key: str, run_at: dt.datetime, parts: int | None = None,
+                   root: str = "PortfolioData", shard_bytes: int = SHARD_BYTES) -> str:
     """Shards of ``<root><dateCreated/><Rows>elements</Rows></root>``, elements
-    column by column, then by key."""
+    column by column, then by key; ``parts`` shards or as many as keep each
+    near ``shard_bytes``."""
+    parts = parts or shard_count(cells, "element", shard_bytes)
     head = f"<{root}><dateCreated>{run_at.strftime('%m-%d-%Y %H:%M:%S')}</dateCreated><Rows>"
     ranged = cells.select("column_index", F.col(key).alias("_k"), "element") \
         .repartitionByRange(parts, "column_index", "_k")

@@ -81,7 +81,15 @@ def test_number_rows_is_gapless_per_group_across_pieces(spark):
     # one group far larger than the others, spread over many pieces
     data = [("hot", i) for i in range(500)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 0)]
     df = spark.createDataFrame(data, "k string, o int")
-    got = windows.number_rows(df, ["k"], ["o"], pieces=8).collect()
+    for bound in (1_000_000, 10, 0):
+        got = windows.number_rows(df, ["k"], ["o"], pieces=8, small_group_rows=bound).collect()
+        assert len(got) == len(data)
+        _assert_gapless(got)
+    whole = windows.number_rows(df, [], ["k", "o"], pieces=8, small_group_rows=3).collect()
+    assert sorted(r.rn for r in whole) == list(range(1, len(data) + 1))
+
+
+def _assert_gapless(got):
     by = {}
     for r in got:
         by.setdefault(r.k, []).append((r.o, r.rn))
@@ -166,3 +174,30 @@ def test_read_workbooks_takes_columns_by_header(spark, scratch):
     got = readers.read_workbooks(spark, scratch, ["code", "missing"]).collect()
     assert [(r.sheet_row, r.code, r.missing) for r in sorted(got, key=lambda r: r.sheet_row)] == \
         [(3, "GX-1", None), (5, None, None)]
+
+
+def test_json_feed_shards_follow_size_and_keep_order(spark, scratch):
+    import datetime as dt
+    import glob
+    import json
+
+    from milepost.sources import feeds
+
+    df = spark.createDataFrame([(f"K{i:03d}", i, "x" * (i % 7)) for i in range(200)] + [("K999", None, "nan")],
+                               "k string, n int, t string")
+    records = feeds.json_records(df, "k")
+    assert feeds.shard_count(records, "record", shard_bytes=1000) > 3
+    path = feeds.write_json_feed(records, f"{scratch}/feed", "Items", dt.datetime(2025, 7, 1), "k", shard_bytes=1000)
+    shards = sorted(glob.glob(f"{path}/part=*"), key=lambda p: int(p.rsplit("=", 1)[1]))
+    assert len(shards) > 3
+    keys = []
+    for shard in shards:
+        for name in sorted(glob.glob(f"{shard}/*.txt")):
+            with open(name) as f:
+                for line in f:
+                    doc = json.loads(line)
+                    assert doc["Metadata"]["run_date"] == "01-Jul-2025"
+                    keys += [r["k"] for r in doc["Items"]]
+    assert keys == sorted([f"K{i:03d}" for i in range(200)] + ["K999"])
+    one = feeds.write_json_feed(records, f"{scratch}/whole", "Items", dt.datetime(2025, 7, 1), "k")
+    assert len(glob.glob(f"{one}/part=*")) == 1
