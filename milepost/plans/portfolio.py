@@ -256,3 +256,46 @@ def alliance_feed(spark: SparkSession, tables_dir: str, target: str | None = Non
     feeds.write_json_feed(records, target or scratch_path(spark, "alliance_feed"), "Candidate",
                           run_at or dt.datetime.now(dt.timezone.utc), "project_code")
     return records
+
+
+# --- Reference SQL (DuckDB) -----------------------------------------------
+
+REGULATORY_EXTRACT_SQL = """
+WITH live AS (
+  SELECT project_code, status, stage, business_category, modality FROM projects
+  WHERE lower(trim(status)) IN ('ongoing', 'awaiting dev decision', 'strategic hold')
+), shown AS (
+  SELECT project_code, milestone,
+    CAST(CASE WHEN pct_complete = 0 THEN coalesce(gem, plan_finish) WHEN pct_complete = 100 THEN plan_finish END
+         AS DATE) AS display_date
+  FROM milestones
+), wide AS (
+  SELECT project_code, """ + ",\n    ".join(
+    f"min(display_date) FILTER (WHERE milestone = '{n}') AS \"{reshape.wide_name(n, 'DATE')}\""
+    for n in REGULATORY_NAMES) + """
+  FROM shown WHERE milestone IN (""" + ", ".join(f"'{n}'" for n in REGULATORY_NAMES) + """)
+  GROUP BY project_code
+), filings AS (
+  SELECT project_code,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'NDA Submission') AS s_us,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'MAA Submission') AS s_eu,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'CNDA Submission') AS s_cn,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'JNDA Submission') AS s_jp,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'NDA Approval') AS a_us,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'MAA Approval') AS a_eu,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'CNDA Approval') AS a_cn,
+    min(CAST(plan_finish AS DATE)) FILTER (WHERE milestone = 'JNDA Approval') AS a_jp
+  FROM milestones GROUP BY project_code
+), earliest AS (
+  SELECT project_code, least(s_us, s_eu, s_cn, s_jp) AS s, least(a_us, a_eu, a_cn, a_jp) AS a, *
+  FROM filings
+)
+SELECT l.*, w.* EXCLUDE (project_code),
+  e.s AS earliest_submission_date,
+  CASE WHEN e.s IS NOT NULL THEN concat_ws('/', CASE WHEN s_us = e.s THEN 'US' END, CASE WHEN s_eu = e.s THEN 'EU' END,
+    CASE WHEN s_cn = e.s THEN 'China' END, CASE WHEN s_jp = e.s THEN 'Japan' END) END AS earliest_submission_region,
+  e.a AS earliest_approval_date,
+  CASE WHEN e.a IS NOT NULL THEN concat_ws('/', CASE WHEN a_us = e.a THEN 'US' END, CASE WHEN a_eu = e.a THEN 'EU' END,
+    CASE WHEN a_cn = e.a THEN 'China' END, CASE WHEN a_jp = e.a THEN 'Japan' END) END AS earliest_approval_region
+FROM live l LEFT JOIN wide w USING (project_code) LEFT JOIN earliest e USING (project_code)
+"""
