@@ -157,3 +157,109 @@ def test_portfolio_master_one_row_per_mapped_project(spark, data_root, scale):
     want = {p["project_code"] for p in projects
             if p["status"] is not None and p["status"].strip().lower() in pf.STATUS_MAP and p["stage"] in pf.STAGE_MAP}
     assert set(codes) == want
+
+
+def _blank(v):
+    return isinstance(v, str) and v.strip() in {"", "nan", "NaN", "None"}
+
+
+def _feed_date(v):
+    return None if v is None else v.strftime("%Y/%m/%d")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_alliance_feed_against_python(spark, data_root, scale, scratch):
+    from collections import defaultdict
+
+    from milepost.plans import portfolio as pf
+
+    tables = f"{data_root}/{scale}"
+    projects = rows(tables, "projects")
+    codes = {c for p in projects if (p["project_source"] or "").strip().lower() == "external"
+             for c in (p["project_code"], p["discovery_code"]) if c is not None}
+    under = {}
+    for p in projects:
+        own, disc = p["project_code"] in codes, p["discovery_code"] in codes
+        if own or disc:
+            under[p["project_code"]] = ("both" if own and disc else "project" if own else "discovery",
+                                        p["discovery_code"])
+    copies = {}
+    for m in rows(tables, "milestones"):
+        if m["milestone"] is not None and m["project_code"] in under:
+            copies.setdefault(m["row_id"], m)
+    groups = defaultdict(list)
+    for m in copies.values():
+        groups[(m["project_code"], m["milestone"])].append(m)
+    labelled = defaultdict(list)
+    for (code, name), ms in groups.items():
+        ms.sort(key=lambda m: (m["plan_finish"] is None, m["plan_finish"] or dt.datetime.min.replace(
+            tzinfo=dt.timezone.utc), m["row_id"]))
+        labelled[code] += [(name if i == 0 else f"{name}{i}", m) for i, m in enumerate(ms)]
+    want = {}
+    for code, (matched, disc) in under.items():
+        rec = {"project_code": code, "matched_by": matched}
+        if disc is not None and not _blank(disc):
+            rec["discovery_code"] = disc
+        if labelled[code]:
+            rec["milestones"] = {label: {k: v for k, v in (("date", _feed_date(m["plan_finish"])),
+                                                           ("pcnt", m["pct_complete"])) if v is not None}
+                                 for label, m in labelled[code]}
+        dated = sorted(((m["plan_finish"], label) for label, m in labelled[code] if m["plan_finish"] is not None),
+                       key=lambda e: (-e[0].timestamp(), e[1]))
+        if dated:
+            rec["labels"] = [None if _blank(label) else label for _, label in dated]
+        want[code] = rec
+    assert want
+    got = {r.project_code: json.loads(r.record)
+           for r in pf.alliance_feed(spark, tables, target=f"{scratch}/alliance").collect()}
+    assert got == want
+
+
+def _sort_key(values):
+    return tuple((v is not None, v) for v in values)
+
+
+def _pruned(record: dict) -> dict:
+    return {k: v for k, v in record.items() if v is not None and not _blank(v)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_project_catalog_feed_against_python(spark, data_root, scale, scratch):
+    from collections import defaultdict
+
+    from milepost.plans import portfolio as pf
+
+    tables = f"{data_root}/{scale}"
+    copies = {}
+    for m in rows(tables, "milestones"):
+        if m["milestone"] is not None:
+            copies.setdefault(m["row_id"], m)
+    miles = defaultdict(list)
+    for m in copies.values():
+        miles[m["project_code"]].append((m["plan_finish"], m["milestone"], m["descriptor"], m["pct_complete"]))
+    team = defaultdict(set)
+    for p in rows(tables, "positions"):
+        if p["staff_id"] is not None:
+            team[p["project_code"]].add((p["staff_id"], p["position_id"], p["manager_status"]))
+    want = {}
+    for catalog, statuses in (("active", {"ongoing"}), ("dropped", {"terminated", "suspended"})):
+        for p in rows(tables, "projects"):
+            if (p["status"] or "").strip().lower() not in statuses:
+                continue
+            rec = _pruned({c: p[c] for c in ("project_code", "status", "stage", "business_category", "modality",
+                                              "program")})
+            if miles[p["project_code"]]:
+                entries = []
+                for date, name, desc, pcnt in sorted(miles[p["project_code"]], key=_sort_key):
+                    if catalog == "active" and desc is not None:
+                        desc = desc.translate(str.maketrans("[{]}\t", "(())" + " "))
+                    entries.append(_pruned({"date": _feed_date(date), "name": name, "desc": desc, "pcnt": pcnt}))
+                rec["Milestones"] = entries
+            if team[p["project_code"]]:
+                rec["Asset_Team"] = [_pruned({"staff_id": s, "position": pos, "role": role})
+                                     for s, pos, role in sorted(team[p["project_code"]], key=_sort_key)]
+            want[(p["project_code"], catalog)] = rec
+    assert want
+    got = {(r.project_code, r.catalog): json.loads(r.record)
+           for r in pf.project_catalog_feed(spark, tables, target=f"{scratch}/catalog").collect()}
+    assert got == want
