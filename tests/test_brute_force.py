@@ -160,7 +160,7 @@ def test_portfolio_master_one_row_per_mapped_project(spark, data_root, scale):
 
 
 def _blank(v):
-    return isinstance(v, str) and v.strip() in {"", "nan", "NaN", "None"}
+    return isinstance(v, str) and v.strip(" ") in {"", "nan", "NaN", "None"}
 
 
 def _feed_date(v):
@@ -263,3 +263,88 @@ def test_project_catalog_feed_against_python(spark, data_root, scale, scratch):
     got = {(r.project_code, r.catalog): json.loads(r.record)
            for r in pf.project_catalog_feed(spark, tables, target=f"{scratch}/catalog").collect()}
     assert got == want
+
+
+def _first(rows_):
+    """The row first by (plan_finish, nulls last) then row_id."""
+    utc_min = dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+    return min(rows_, key=lambda m: (m["plan_finish"] is None, m["plan_finish"] or utc_min, m["row_id"]), default=None)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_portfolio_feed_against_python(spark, data_root, scale, scratch):
+    from collections import defaultdict
+
+    from milepost.plans import milestones as ms
+    from milepost.plans import portfolio as pf
+
+    tables = f"{data_root}/{scale}"
+    projects = rows(tables, "projects")
+    milestones = rows(tables, "milestones")
+    as_of = ms.AS_OF
+    copies = {}
+    for m in milestones:
+        if m["milestone"] is not None:
+            copies.setdefault(m["row_id"], m)
+    groups = defaultdict(list)
+    for m in copies.values():
+        groups[(m["project_code"], m["milestone"])].append(m)
+    by_label = defaultdict(lambda: defaultdict(list))
+    dated = defaultdict(list)
+    for (code, name), group in groups.items():
+        group.sort(key=lambda m: (m["plan_finish"] is None, m["plan_finish"] or as_of, m["row_id"]))
+        for i, m in enumerate(group):
+            label = name if i == 0 else f"{name}{i}"
+            by_label[code][label].append(m)
+            if m["plan_finish"] is not None:
+                dated[code].append((m["plan_finish"], label))
+
+    def label_of(m):
+        d = m["descriptor"]
+        return m["milestone"] if d is None or d.strip(" ") == "" else f"{m['milestone']} {d.strip(' ')}"
+
+    by_project = defaultdict(list)
+    for m in milestones:
+        by_project[m["project_code"]].append(m)
+    owned = {t: {r["project_code"] for r in rows(tables, t)} for t in ("studies", "baselines", "positions")}
+
+    def sister(code, name):
+        m = _first([m for m in by_project.get(code, []) if m["milestone"] == name])
+        return (None, None, None) if m is None else (m["plan_finish"], m["pct_complete"], m["gem"])
+
+    want = {}
+    approvals = set(pf.APPROVAL_NAMES)
+    for p in projects:
+        code = p["project_code"]
+        rec = _pruned({c: p[c] for c in ("project_code", "status", "stage", "business_category", "modality",
+                                         "program", "research_unit")})
+        for flag, table in (("has_studies", "studies"), ("has_baselines", "baselines"),
+                            ("has_positions", "positions")):
+            rec[flag] = "Y" if code in owned[table] else "N"
+        if by_label[code]:
+            rec["milestones"] = {label: _pruned({"date": _feed_date(first["plan_finish"]),
+                                                 "pcnt": first["pct_complete"]})
+                                 for label, ms_ in by_label[code].items() for first in [_first(ms_)]}
+        if dated[code]:
+            rec["labels"] = [None if _blank(label) else label
+                             for _, label in sorted(dated[code], key=lambda e: (-e[0].timestamp(), e[1]))]
+        own = by_project[code]
+        for field, since, names in (("next_milestone", as_of, None),
+                                    ("next_approval", as_of - dt.timedelta(days=30), approvals)):
+            future = [m for m in own if m["milestone"] is not None and m["plan_finish"] is not None
+                      and m["plan_finish"] > since and (names is None or m["milestone"] in names)]
+            first = _first(future)
+            if first is not None:
+                rec[field] = _pruned({"name": label_of(first), "date": _feed_date(first["plan_finish"])})
+        if p["japan_code"] is not None or p["china_code"] is not None:
+            for region, link, name in (("japan", p["japan_code"], "JNDA Submission"),
+                                       ("china", p["china_code"], "CNDA Submission")):
+                date, pcnt, gem = sister(link, name) if link is not None else (None, None, None)
+                rec.update(_pruned({f"{region}_date": _feed_date(date), f"{region}_pcnt": pcnt,
+                                    f"{region}_gem": _feed_date(gem)}))
+        want[code] = rec
+    got = {r.project_code: json.loads(r.record)
+           for r in pf.portfolio_feed(spark, tables, target=f"{scratch}/portfolio").collect()}
+    assert len(got) == len(want)
+    for code in want:
+        assert got[code] == want[code], code
