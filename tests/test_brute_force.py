@@ -348,3 +348,57 @@ def test_portfolio_feed_against_python(spark, data_root, scale, scratch):
     assert len(got) == len(want)
     for code in want:
         assert got[code] == want[code], code
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_study_catalog_feed_against_python(spark, data_root, scale, scratch):
+    from collections import defaultdict
+
+    tables = f"{data_root}/{scale}"
+    ends = defaultdict(dict)
+    for pt in rows(tables, "enrollment_points"):
+        if pt["event_date"] is None:
+            continue
+        for end, pick in (("first", min), ("last", max)):
+            col = f"{pt['event'].lower().replace(' ', '_')}_{pt['curve_type'].lower()}_{end}"
+            seen = ends[pt["protocol_id"]].get(col)
+            ends[pt["protocol_id"]][col] = pt["event_date"] if seen is None else pick(seen, pt["event_date"])
+
+    def encoded(label, date, pcnt=None, baseline=None):
+        if date is None:
+            return None
+        day = date.astimezone(dt.timezone.utc).date()
+        return _pruned({"milestone": label, "date": _feed_date(date), "pcnt": pcnt, "baseline": _feed_date(baseline),
+                        "date_string": day.strftime("%d-%b-%Y"),
+                        "date_num": (day - dt.date(1970, 1, 1)).days * 86400,
+                        "date_excel": (day - dt.date(1899, 12, 30)).days})
+
+    want = {}
+    for s in rows(tables, "studies"):
+        e = ends.get(s["study_number"], {})
+        r, p = s["randomized"], s["planned_subjects"]
+        pct = None if r is None or p is None else -1 if p == 0 else round(100.0 * r / p)
+        pcnt = float(pct) if pct is not None and pct >= 0 else None
+        entries = [encoded("Protocol Approved", s["protocol_date"])]
+        entries += [encoded(name, s[col], pcnt) for name, col in st.PLAN_BY_MILESTONE.items()]
+        entries.append(encoded("Projected Next", s["projected"]))
+        for event in st.CURVE_EVENTS:
+            key = event.lower().replace(" ", "_")
+            for curve in ("planned", "projected"):
+                for end in ("first", "last"):
+                    entries.append(encoded(f"{event} {curve.title()} {end.title()}", e.get(f"{key}_{curve}_{end}"),
+                                           baseline=e.get(f"{key}_planned_{end}") if curve == "projected" else None))
+            entries.append(encoded(f"{event} Actual First", e.get(f"{key}_actual_first"),
+                                   baseline=e.get(f"{key}_planned_first")))
+        rec = _pruned({c: s[c] for c in ("study_number", "project_code", "status", "priority", "planned_subjects")})
+        rec["Milestones"] = [x for x in entries if x is not None]
+        want[s["study_number"]] = rec
+    assert len(st.catalog_spec()) == 26
+    contacts = {r.study_number: r.contacts for r in st.format_contact_names(spark, tables).collect()}
+    got = {r.study_number: json.loads(r.record)
+           for r in st.study_catalog_feed(spark, tables, target=f"{scratch}/catalog").collect()}
+    assert len(got) == len(want)
+    for number, rec in got.items():
+        shown = contacts[number]
+        assert rec.pop("contacts", None) == (None if shown is None or _blank(shown) else shown), number
+        assert rec == want[number], number
