@@ -402,3 +402,19 @@ def test_study_catalog_feed_against_python(spark, data_root, scale, scratch):
         shown = contacts[number]
         assert rec.pop("contacts", None) == (None if shown is None or _blank(shown) else shown), number
         assert rec == want[number], number
+
+
+def test_publish_snapshot_routes_and_monthly_copies(spark, data_root, scratch):
+    from collections import Counter
+
+    tables = f"{data_root}/odd"
+    codes = sorted(r["project_code"] for r in rows(tables, "projects"))
+    routes = {"portal": " YES ", "archive": "yes", "sandbox": "no", "mirror": None}
+    first = pr.publish_snapshot(spark, tables, root=f"{scratch}/first", as_of=dt.date(2025, 7, 1), routes=routes)
+    copies = Counter(r.copy for r in first.select("copy").collect())
+    assert copies == {c: len(codes) for c in ("portal/projects", "portal/projects_20250701", "archive/projects",
+                                              "archive/projects_20250701")}
+    for copy in copies:
+        assert sorted(r.project_code for r in first.where(first.copy == copy).collect()) == codes
+    later = pr.publish_snapshot(spark, tables, root=f"{scratch}/later", as_of=dt.date(2025, 7, 2), routes=routes)
+    assert set(r.copy for r in later.select("copy").collect()) == {"portal/projects", "archive/projects"}
