@@ -1,8 +1,9 @@
 """Goals and KPIs per project for the goals feed.
 
-Each project's latest weekly KPI snapshot becomes one tree: the project, its
-goals (number, description, status) and under each goal its KPIs
-(description, status, latest estimate, source). Statuses and estimates are
+Each project's latest weekly KPI snapshot becomes one tree (and, in the feed,
+one sparse JSON document): the project, its goals (number, description,
+status) and under each goal its KPIs (description, status, latest estimate,
+source). Statuses and estimates are
 cleaned the way the feeds show them: trimmed, one spelling per status, and
 blank or sentinel text as null.
 
@@ -13,11 +14,15 @@ snapshot's rows are nested; a project's tree is as large as one snapshot.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators import nested
 from milepost.plans.baselines import clean_kpi_le
+from milepost.session import scratch_path
+from milepost.sources import feeds
 from milepost.tables import load
 
 # Status text that means "no status".
@@ -54,3 +59,14 @@ def goal_tree(kpis: DataFrame) -> DataFrame:
 
 def kpi_goal_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return goal_tree(load(spark, tables_dir, "kpi_snapshots"))
+
+
+def kpi_goal_feed(spark: SparkSession, tables_dir: str, target: str | None = None,
+                  run_at: dt.datetime | None = None) -> DataFrame:
+    """Publish one sparse JSON document per project under ``KPIGoals``; return
+    (project_code, record)."""
+    records = feeds.json_records(kpi_goal_tree(spark, tables_dir), "project_code").checkpoint(eager=True)
+    feeds.write_json_feed(records, target or scratch_path(spark, "kpi_goal_feed"), "KPIGoals",
+                          run_at or dt.datetime.now(dt.timezone.utc), "project_code")
+    return records
+

@@ -51,3 +51,24 @@ def test_goal_tree_matches_brute_force(spark, data_root, scale):
         assert r.snapshot_date == latest[r.project_code].replace(tzinfo=None)
         tree = [((g.goal_kpi_number, g.goal_description, g.goal_status), [tuple(k) for k in g.kpis]) for g in r.goals]
         assert tree == want[r.project_code], r.project_code
+
+
+def test_goal_feed_round_trip(spark, data_root, scratch):
+    import datetime as dt
+    import glob
+    import json
+
+    tables = f"{data_root}/odd"
+    tree = {r.project_code: r for r in kpi_goals.kpi_goal_tree(spark, tables).collect()}
+    records = kpi_goals.kpi_goal_feed(spark, tables, target=f"{scratch}/goals", run_at=dt.datetime(2025, 7, 1))
+    docs = [json.load(open(f)) for f in glob.glob(f"{scratch}/goals/part=*/*.txt")]
+    feed = {d["project_code"]: d for doc in docs for d in doc["KPIGoals"]}
+    assert set(feed) == set(tree) == {r.project_code for r in records.collect()}
+    for code, row in tree.items():
+        doc = feed[code]
+        assert doc["snapshot_date"] == row.snapshot_date.strftime("%Y/%m/%d")
+        assert [g["goal_kpi_number"] for g in doc["goals"]] == [g.goal_kpi_number for g in row.goals]
+        for g, r in zip(doc["goals"], row.goals):
+            assert len(g["kpis"]) == len(r.kpis)
+            assert g.get("goal_status") == r.goal_status
+            assert [k.get("kpi_le") for k in g["kpis"]] == [k.kpi_le for k in r.kpis]
