@@ -3,9 +3,8 @@
 Each project's latest weekly KPI snapshot becomes one tree (and, in the feed,
 one sparse JSON document): the project, its goals (number, description,
 status) and under each goal its KPIs (description, status, latest estimate,
-source). Statuses and estimates are
-cleaned the way the feeds show them: trimmed, one spelling per status, and
-blank or sentinel text as null.
+source). Statuses and estimates are cleaned the way the feeds show them:
+trimmed, one spelling per status, and blank or sentinel text as null.
 
 The latest snapshot is a grouped maximum joined back on (project, date), so
 a project with many snapshots costs one partial aggregation, and only that
