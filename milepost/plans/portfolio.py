@@ -250,9 +250,12 @@ def alliance_documents(milestones: DataFrame, projects: DataFrame, codes: DataFr
 
 def alliance_feed(spark: SparkSession, tables_dir: str, target: str | None = None,
                   run_at: dt.datetime | None = None) -> DataFrame:
+    """Publish one document per contracted project under ``Candidate``: its
+    codes, how it matched, each numbered milestone label as a top-level field
+    ({date, pcnt}) and the dated labels newest first."""
     projects = load(spark, tables_dir, "projects")
     docs = alliance_documents(load(spark, tables_dir, "milestones"), projects, contract_codes(projects))
-    records = feeds.json_records(docs, "project_code").checkpoint(eager=True)
+    records = feeds.json_records(docs, "project_code", splice="milestones").checkpoint(eager=True)
     feeds.write_json_feed(records, target or scratch_path(spark, "alliance_feed"), "Candidate",
                           run_at or dt.datetime.now(dt.timezone.utc), "project_code")
     return records

@@ -69,14 +69,29 @@ def feed_dates(df: DataFrame, pattern: str = FEED_DATE_PATTERN) -> DataFrame:
 
 
 def json_records(df: DataFrame, key: str, columns: list[str] | None = None, out: str = "record",
-                 date_pattern: str = FEED_DATE_PATTERN, drop_blank: bool = True) -> DataFrame:
+                 date_pattern: str = FEED_DATE_PATTERN, drop_blank: bool = True,
+                 splice: str | None = None) -> DataFrame:
     """``(key, record)`` with record a JSON object of ``columns`` in order,
-    null (and, with ``drop_blank``, blank) fields left out, dates as text."""
-    cols = columns or df.columns
-    keyed = df.select(F.col(key).alias("_feed_key"), *cols)
+    null (and, with ``drop_blank``, blank) fields left out, dates as text.
+
+    With ``splice``, that map column's entries become top-level fields of the
+    record after the others (a map key equal to another field's name is left
+    out, so no key repeats).
+    """
+    cols = [c for c in (columns or df.columns) if c != splice]
+    keyed = df.select(F.col(key).alias("_feed_key"), *cols, *([splice] if splice else []))
     pruned = prune_empty(feed_dates(keyed, date_pattern), drop_blank)
     options = {"timestampFormat": date_pattern, "dateFormat": date_pattern}
-    return pruned.select(F.col("_feed_key").alias(key), F.to_json(F.struct(*cols), options).alias(out))
+    record = F.to_json(F.struct(*cols), options)
+    if not splice:
+        return pruned.select(F.col("_feed_key").alias(key), record.alias(out))
+    entries = F.map_filter(F.col(splice), lambda k, _: ~k.isin(cols))
+    parts = pruned.select(F.col("_feed_key").alias(key), record.alias("_r"),
+                          F.coalesce(F.to_json(entries, options), F.lit("{}")).alias("_e"))
+    merged = (F.when(F.col("_e") == "{}", F.col("_r"))
+              .when(F.col("_r") == "{}", F.col("_e"))
+              .otherwise(F.concat(F.expr("substr(_r, 1, length(_r) - 1)"), F.lit(","), F.expr("substr(_e, 2)"))))
+    return parts.select(key, merged.alias(out))
 
 
 def shard_count(df: DataFrame, text: str, shard_bytes: int = SHARD_BYTES) -> int:

@@ -200,10 +200,10 @@ def test_alliance_feed_against_python(spark, data_root, scale, scratch):
         rec = {"project_code": code, "matched_by": matched}
         if disc is not None and not _blank(disc):
             rec["discovery_code"] = disc
-        if labelled[code]:
-            rec["milestones"] = {label: {k: v for k, v in (("date", _feed_date(m["plan_finish"])),
-                                                           ("pcnt", m["pct_complete"])) if v is not None}
-                                 for label, m in labelled[code]}
+        for label, m in labelled[code]:
+            if label not in {"project_code", "matched_by", "discovery_code", "labels"}:
+                rec[label] = {k: v for k, v in (("date", _feed_date(m["plan_finish"])), ("pcnt", m["pct_complete"]))
+                              if v is not None}
         dated = sorted(((m["plan_finish"], label) for label, m in labelled[code] if m["plan_finish"] is not None),
                        key=lambda e: (-e[0].timestamp(), e[1]))
         if dated:

@@ -201,3 +201,17 @@ def test_json_feed_shards_follow_size_and_keep_order(spark, scratch):
     assert keys == sorted([f"K{i:03d}" for i in range(200)] + ["K999"])
     one = feeds.write_json_feed(records, f"{scratch}/whole", "Items", dt.datetime(2025, 7, 1), "k")
     assert len(glob.glob(f"{one}/part=*")) == 1
+
+
+def test_json_records_splice_map_fields_to_top_level(spark):
+    import json
+
+    from milepost.sources import feeds
+
+    df = spark.createDataFrame(
+        [("a", "x", {"CS": 1, "FIH": None}), ("b", None, {}), ("c", "z", None), ("d", None, {"k": 2, "name": 3}),
+         ("e", " ", {"name": 9})],
+        "k string, name string, m map<string, int>")
+    got = {r.k: json.loads(r.record) for r in feeds.json_records(df, "k", splice="m").collect()}
+    assert got == {"a": {"k": "a", "name": "x", "CS": 1, "FIH": None}, "b": {"k": "b"}, "c": {"k": "c", "name": "z"},
+                   "d": {"k": "d"}, "e": {"k": "e"}}
