@@ -418,3 +418,16 @@ def test_publish_snapshot_routes_and_monthly_copies(spark, data_root, scratch):
         assert sorted(r.project_code for r in first.where(first.copy == copy).collect()) == codes
     later = pr.publish_snapshot(spark, tables, root=f"{scratch}/later", as_of=dt.date(2025, 7, 2), routes=routes)
     assert set(r.copy for r in later.select("copy").collect()) == {"portal/projects", "archive/projects"}
+
+
+def test_empty_typed_table_has_the_report_schema(spark, data_root, scratch):
+    from milepost.plans import baselines as b
+
+    tables = f"{data_root}/odd"
+    target = f"{scratch}/empty"
+    made = b.write_empty_typed_table(spark, tables, target=target)
+    assert made.count() == 0
+    assert [(f.name, f.dataType) for f in made.schema] == \
+        [(f.name, f.dataType) for f in b.baseline_variance(spark, tables).schema]
+    again = b.write_empty_typed_table(spark, tables, target=target)
+    assert again.count() == 0 and again.schema == made.schema
