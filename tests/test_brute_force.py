@@ -431,3 +431,21 @@ def test_empty_typed_table_has_the_report_schema(spark, data_root, scratch):
         [(f.name, f.dataType) for f in b.baseline_variance(spark, tables).schema]
     again = b.write_empty_typed_table(spark, tables, target=target)
     assert again.count() == 0 and again.schema == made.schema
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_hot_group_numbering_matches_window_numbering(spark, data_root, scale):
+    """Forcing the split path for every group larger than 20 rows (the hot
+    project among them) numbers the real milestone rows exactly as the plain
+    window does."""
+    from milepost.operators import windows
+    from milepost.plans import milestones as ms
+
+    tables = f"{data_root}/{scale}"
+    named = ms.named_rows(spark.read.parquet(f"{tables}/milestones.parquet").select(
+        "row_id", "project_code", "milestone", "plan_finish"))
+    keys, order = ["project_code", "milestone"], ms.LABEL_ORDER_BY
+    plain = {r.row_id: r.rn for r in windows.number_rows(named, keys, order).collect()}
+    split = {r.row_id: r.rn for r in windows.number_rows(named, keys, order, pieces=8, small_group_rows=20).collect()}
+    assert split == plain
+    assert max(plain.values()) > 20
