@@ -30,15 +30,13 @@ def build_session(app_name: str = "milepost", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that materialise intermediate "
-            "tables need a shared folder that every executor can reach")
-    return root.rstrip("/")
+    """The shared folder for intermediate tables.
+
+    It is the one named by ``spark.checkpoint.dir``, or set on the context;
+    where neither is, a folder in the warehouse, which executors share too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -14,7 +14,10 @@ def load(spark: SparkSession, tables_dir: str, name: str,
     """Read ``<tables_dir>/<name>.parquet``, optionally only some columns.
 
     Selecting early is not needed for pruning (Catalyst prunes the scan), but
-    it documents which columns a job depends on.
+    it documents which columns a job depends on. Dates and times of the tables
+    are in UTC, so the session is set to it.
     """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
