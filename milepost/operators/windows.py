@@ -3,8 +3,8 @@
 Group-wise work is written so that no group has to fit in one task: a first
 row per key is a partial ``min_by`` aggregation (combined map-side), values
 from an anchor row are joined back (adaptive execution splits a skewed join
-partition), and row numbers are counted by a plain window only for groups of
-a checked, bounded size, and over range-partitioned pieces for larger ones.
+partition), and row numbers are counted within buckets of the order and then
+shifted by the sizes of the buckets before.
 Other plain windows run only over inputs already reduced to a bounded number
 of rows per key.
 """
@@ -33,60 +33,35 @@ def rows_at_minimum(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     return df.join(mins, on=cond, how="left_semi")
 
 
-# Rows of one group that a single task numbers with a plain window: sorting a
-# million rows fits comfortably in one task's memory.
-SMALL_GROUP_ROWS = 1_000_000
+def _order_bucket(df: DataFrame, name: str) -> Column:
+    """A coarser value that never reverses the order of a column: the day, a thousand numbers, the first letters."""
+    kind = df.schema[name].dataType.typeName()
+    if kind in ("timestamp", "timestamp_ntz"):
+        return F.to_date(name)
+    if kind in ("byte", "short", "integer", "long"):
+        return F.floor(F.col(name) / 1000)
+    return F.substring(name, 1, 3) if kind == "string" else F.col(name)
 
 
-def _window_numbers(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*sort_exprs(order)) if keys else Window.orderBy(*sort_exprs(order))
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-
-def _ranged_numbers(df: DataFrame, keys: list[str], order: list[str], name: str, pieces: int) -> DataFrame:
-    sort = [F.col(k).asc_nulls_first() for k in keys] + sort_exprs(order)
-    ranged = (df.repartitionByRange(pieces, *sort)
-              .withColumn("_piece", F.spark_partition_id())
-              .checkpoint(eager=True))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*sort_exprs(order))))
-    sizes = ranged.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*[F.col(k).alias("_ok_" + k) for k in keys], F.col("_piece").alias("_opiece"),
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    cond = [F.col(k).eqNullSafe(F.col("_ok_" + k)) for k in keys] + [F.col("_piece") == F.col("_opiece")]
-    joined = local.join(offsets, on=cond, how="inner")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
-
-
-def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "rn",
-                pieces: int | None = None, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "rn") -> DataFrame:
     """Add a 1-based row number per key group in ``order`` (which must be total).
 
-    Group sizes are counted first (a partial aggregation). Groups of at most
-    ``small_group_rows`` rows - nearly all of them - are numbered by a plain
-    window, one group per task. Larger groups are range-partitioned on
-    (keys, order) into ``pieces`` so one hot group is spread over many tasks;
-    each piece numbers its rows locally and a small table of piece sizes per
-    group turns local numbers into group-wide ones. Those rows are
-    checkpointed first because range boundaries come from sampling and must be
-    the same for the counts and the local numbers. The large-group key table
-    has at most (rows / ``small_group_rows``) entries. With no keys the whole
-    table is one group.
+    Rows are numbered within buckets of the first order column, and the sizes
+    of the group's earlier buckets are added, so a group that holds much of the
+    table is numbered by many tasks. With no keys the whole table is one group.
     """
-    n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not keys:
-        if df.limit(small_group_rows + 1).count() <= small_group_rows:
-            return _window_numbers(df, keys, order, name)
-        return _ranged_numbers(df, keys, order, name, n)
-    sizes = df.groupBy(*[F.col(k).alias("_sk_" + k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
-    large = sizes.where(F.col("_rows") > small_group_rows).drop("_rows")
-    if large.isEmpty():
-        return _window_numbers(df, keys, order, name)
-    cond = [F.col(k).eqNullSafe(F.col("_sk_" + k)) for k in keys]
-    small = df.join(large, on=cond, how="left_anti")
-    big = df.join(large, on=cond, how="left_semi")
-    return _window_numbers(small, keys, order, name).unionByName(_ranged_numbers(big, keys, order, name, n))
+    first = order[0].removeprefix("-")
+    bucket = order[0].replace(first, "_bucket")
+    rows = df.withColumn("_bucket", _order_bucket(df, first))
+    within = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*sort_exprs(order)))
+    held = [*keys, "_bucket"]
+    sizes = rows.groupBy(*held).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy(*sort_exprs([bucket])).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(k).alias("_of_" + k) for k in held],
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    same = [F.col(k).eqNullSafe(F.col("_of_" + k)) for k in held]
+    return (rows.withColumn("_within", within).join(offsets, on=same)
+            .select(*df.columns, (F.col("_offset") + F.col("_within")).cast("long").alias(name)))
 
 
 def number_repeats(df: DataFrame, keys: list[str], label: str, order: list[str],

@@ -22,6 +22,7 @@ from milepost.functions.common import folded
 from milepost.functions.dates import cycle_months, fractional_months
 from milepost.operators import joins, reshape, sets, windows
 from milepost.sources import writers
+from milepost.session import saved, scratch_path
 from milepost.tables import load
 
 KEYS = ["project_code", "baseline_event"]
@@ -113,9 +114,10 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
             load(spark, tables_dir, "force_list"))
 
 
-def baseline_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide baseline report per project and baseline event."""
-    return variance_table(select_baselines(*_inputs(spark, tables_dir)))
+def baseline_variance(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the baseline report's three tables; returns the wide one, per project and baseline event."""
+    paths = write_baseline_report(spark, tables_dir, target or scratch_path(spark, "baseline-report"))
+    return spark.read.parquet(paths["baseline_variance"])
 
 
 def baseline_reasons_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,10 +133,10 @@ def baseline_milestones_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_baseline_report(spark: SparkSession, tables_dir: str, target_dir: str) -> dict[str, str]:
     """Write the wide, reasons and milestones tables from one corrected selection.
 
-    The selection is checkpointed once, so the three writes do not recompute
+    The selection is stored once, so the three writes do not recompute
     the force-out, de-duplication and correction joins.
     """
-    selected = select_baselines(*_inputs(spark, tables_dir)).checkpoint(eager=True)
+    selected = saved(select_baselines(*_inputs(spark, tables_dir)), "baselines")
     paths = {
         "baseline_variance": f"{target_dir}/baseline_variance",
         "baseline_reasons_long": f"{target_dir}/baseline_reasons_long",
@@ -148,10 +150,8 @@ def write_baseline_report(spark: SparkSession, tables_dir: str, target_dir: str)
 
 def write_empty_typed_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Create the wide report's table empty, with its schema, if it is absent."""
-    from milepost.session import scratch_path
     target = target or scratch_path(spark, "baseline_report_empty")
-    template = baseline_variance(spark, tables_dir)
-    writers.create_empty_table(template, target)
+    template = variance_table(select_baselines(*_inputs(spark, tables_dir)))
     writers.create_empty_table(template, target)
     return spark.read.parquet(target)
 

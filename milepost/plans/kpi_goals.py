@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators import nested
 from milepost.plans.baselines import clean_kpi_le
-from milepost.session import scratch_path
+from milepost.session import saved, scratch_path
 from milepost.sources import feeds
 from milepost.tables import load
 
@@ -64,7 +64,7 @@ def kpi_goal_feed(spark: SparkSession, tables_dir: str, target: str | None = Non
                   run_at: dt.datetime | None = None) -> DataFrame:
     """Publish one sparse JSON document per project under ``KPIGoals``; return
     (project_code, record)."""
-    records = feeds.json_records(kpi_goal_tree(spark, tables_dir), "project_code").checkpoint(eager=True)
+    records = saved(feeds.json_records(kpi_goal_tree(spark, tables_dir), "project_code"), "kpi-goals")
     feeds.write_json_feed(records, target or scratch_path(spark, "kpi_goal_feed"), "KPIGoals",
                           run_at or dt.datetime.now(dt.timezone.utc), "project_code")
     return records

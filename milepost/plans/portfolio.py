@@ -19,7 +19,7 @@ from milepost.functions.common import folded
 from milepost.operators import joins, reshape
 from milepost.plans import milestones as ms
 from milepost.plans import projects as pj
-from milepost.session import scratch_path
+from milepost.session import saved, scratch_path
 from milepost.sources import feeds
 from milepost.tables import load
 
@@ -76,8 +76,8 @@ def master(projects: DataFrame, milestones: DataFrame, as_of: dt.datetime) -> Da
     base = projects.select(
         "project_code", "discovery_code", mapped(F.col("status"), STATUS_MAP, fold=True).alias("status"),
         mapped(F.col("stage"), STAGE_MAP).alias("stage"), "business_category", "modality", "program",
-        "research_unit").where(F.col("status").isNotNull() & F.col("stage").isNotNull())
-    flagged = joins.flag_transitioned(base)
+        "research_unit")
+    flagged = joins.flag_transitioned(base).where(F.col("status").isNotNull() & F.col("stage").isNotNull())
     earliest = ms.describe_earliest(ms.submission_dates(milestones)).select(
         "project_code", F.col("earliest_date").alias("earliest_submission"),
         F.col("earliest_type").alias("earliest_submission_type"),
@@ -93,7 +93,7 @@ def master(projects: DataFrame, milestones: DataFrame, as_of: dt.datetime) -> Da
 def new_achievements_between(projects: DataFrame, milestones: DataFrame, as_of: dt.datetime,
                              previous_as_of: dt.datetime) -> DataFrame:
     """Achievements of this run missing from the previous run's stored list."""
-    previous = master(projects, milestones, previous_as_of).select("project_code", "achievements")
+    previous = ms.achievement_lists(achievement_rows(milestones, projects, previous_as_of))
     return ms.new_achievements_since(achievement_rows(milestones, projects, as_of), previous)
 
 
@@ -185,7 +185,7 @@ def portfolio_feed(spark: SparkSession, tables_dir: str, target: str | None = No
     """Publish one sparse JSON document per project under ``Portfolio``."""
     docs = portfolio_documents(*[load(spark, tables_dir, t) for t in
                                  ("projects", "milestones", "studies", "baselines", "positions")])
-    records = feeds.json_records(docs, "project_code").checkpoint(eager=True)
+    records = saved(feeds.json_records(docs, "project_code"), "portfolio")
     feeds.write_json_feed(records, target or scratch_path(spark, "portfolio_feed"), "Portfolio",
                           run_at or dt.datetime.now(dt.timezone.utc), "project_code")
     return records
@@ -222,8 +222,8 @@ def project_catalog_feed(spark: SparkSession, tables_dir: str, target: str | Non
     projects, milestones, positions = (load(spark, tables_dir, t) for t in ("projects", "milestones", "positions"))
     out = []
     for name, dropped in (("active", False), ("dropped", True)):
-        records = feeds.json_records(catalog_documents(projects, milestones, positions, dropped),
-                                     "project_code").checkpoint(eager=True)
+        records = saved(feeds.json_records(catalog_documents(projects, milestones, positions, dropped),
+                                     "project_code"), "portfolio")
         feeds.write_json_feed(records, f"{target}/{name}", "Projects", run_at, "project_code")
         out.append(records.withColumn("catalog", F.lit(name)))
     return out[0].unionByName(out[1]).select("project_code", "catalog", "record")
@@ -255,7 +255,7 @@ def alliance_feed(spark: SparkSession, tables_dir: str, target: str | None = Non
     ({date, pcnt}) and the dated labels newest first."""
     projects = load(spark, tables_dir, "projects")
     docs = alliance_documents(load(spark, tables_dir, "milestones"), projects, contract_codes(projects))
-    records = feeds.json_records(docs, "project_code", splice="milestones").checkpoint(eager=True)
+    records = saved(feeds.json_records(docs, "project_code", splice="milestones"), "portfolio")
     feeds.write_json_feed(records, target or scratch_path(spark, "alliance_feed"), "Candidate",
                           run_at or dt.datetime.now(dt.timezone.utc), "project_code")
     return records

@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from milepost.functions.dates import date_encodings as encodings
 from milepost.operators import joins, rules, sets
-from milepost.session import scratch_path
+from milepost.session import saved, scratch_path
 from milepost.sources import feeds, writers
 from milepost.tables import load
 
@@ -158,7 +158,7 @@ def json_feed_records(spark: SparkSession, tables_dir: str, target: str | None =
                       run_at: dt.datetime | None = None) -> DataFrame:
     """Sparse JSON record per project, published under ``Projects`` with run metadata."""
     projects = load(spark, tables_dir, "projects", FEED_COLUMNS)
-    records = feeds.json_records(projects, "project_code", FEED_COLUMNS, drop_blank=False).checkpoint(eager=True)
+    records = saved(feeds.json_records(projects, "project_code", FEED_COLUMNS, drop_blank=False), "projects")
     feeds.write_json_feed(records, target or scratch_path(spark, "projects_feed"), "Projects",
                           run_at or dt.datetime.now(dt.timezone.utc), "project_code")
     return records
@@ -168,7 +168,7 @@ def xml_feed_cells(spark: SparkSession, tables_dir: str, target: str | None = No
                    run_at: dt.datetime | None = None) -> DataFrame:
     """One XML element per non-null cell; the channel feed is written beside."""
     projects = load(spark, tables_dir, "projects", XML_COLUMNS)
-    cells = feeds.xml_cells(projects, "project_code", XML_COLUMNS).checkpoint(eager=True)
+    cells = saved(feeds.xml_cells(projects, "project_code", XML_COLUMNS), "projects")
     feeds.write_xml_feed(cells, target or scratch_path(spark, "channel_feed"), "project_code",
                          run_at or dt.datetime.now(dt.timezone.utc))
     return cells.select("project_code", "column_name", "element")

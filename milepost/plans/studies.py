@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.dates import date_encodings, format_date
 from milepost.operators import joins, windows
-from milepost.session import scratch_path
+from milepost.session import saved, scratch_path
 from milepost.sources import feeds, writers
 from milepost.tables import load
 
@@ -215,7 +215,7 @@ def study_feed(spark: SparkSession, tables_dir: str, target: str | None = None,
     """Publish the study documents as a sparse JSON feed under ``Study`` and
     return (study_number, record)."""
     docs = study_documents(load(spark, tables_dir, "studies"), load(spark, tables_dir, "study_issues"))
-    records = feeds.json_records(docs, "study_number").checkpoint(eager=True)
+    records = saved(feeds.json_records(docs, "study_number"), "studies")
     feeds.write_json_feed(records, target or scratch_path(spark, "study_feed"), "Study",
                           run_at or dt.datetime.now(dt.timezone.utc), "study_number")
     return records
@@ -302,7 +302,7 @@ def study_catalog_feed(spark: SparkSession, tables_dir: str, target: str | None
                        run_at: dt.datetime | None = None) -> DataFrame:
     """Publish study documents with packed milestones; return (study_number, record)."""
     docs = study_catalog(load(spark, tables_dir, "studies"), load(spark, tables_dir, "enrollment_points"))
-    records = feeds.json_records(docs, "study_number").checkpoint(eager=True)
+    records = saved(feeds.json_records(docs, "study_number"), "studies")
     feeds.write_json_feed(records, target or scratch_path(spark, "study_catalog_feed"), "Studies",
                           run_at or dt.datetime.now(dt.timezone.utc), "study_number")
     return records

@@ -1,4 +1,4 @@
-"""Table sources: delimited text, exported list items (JSON or XML), workbooks
+"""Table sources: delimited text, exported list items (JSON or XML),
 and relational databases.
 
 Each reader returns a DataFrame that Spark reads in parallel splits; none of
@@ -63,42 +63,6 @@ def read_list_export(spark: SparkSession, path: str, fmt: str = "json", key: str
     return items.where(F.col(f"`{key}`").isNotNull()).drop(*drop)
 
 
-def _first_sheets(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
-    from milepost.sources.workbook import first_sheet_rows
-
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = first_sheet_rows(content)
-            head = next((i for i, r in enumerate(rows) if any(v not in (None, "") for v in r)), None)
-            if head is None:
-                continue
-            names = [(v or "").strip() for v in rows[head]]
-            where = {c: names.index(c) for c in columns if c in names}
-            body = [(head + 2 + i, r) for i, r in enumerate(rows[head + 1:]) if any(v not in (None, "") for v in r)]
-            data = {"source_file": [path] * len(body), "sheet_row": [n for n, _ in body]}
-            for c in columns:
-                i = where.get(c)
-                data[c] = [r[i] if i is not None and i < len(r) else None for _, r in body]
-            yield pd.DataFrame(data, columns=["source_file", "sheet_row", *columns])
-
-
-def read_workbooks(spark: SparkSession, path: str, columns: list[str], glob: str = "*.xlsx") -> DataFrame:
-    """The first sheet of every workbook under ``path`` as one text table.
-
-    The first non-empty row of a sheet is its header; ``columns`` are taken by
-    header name (absent ones are null, others are dropped) and every value is
-    text as the sheet shows it; rows without any value are skipped.
-    ``source_file`` and ``sheet_row`` (1-based) say where a row came from.
-
-    Files are listed and read by Spark (``binaryFile``, split over tasks); each
-    task decodes its own workbooks, so no workbook passes through the driver.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("sheet_row", T.IntegerType())] +
-                          [T.StructField(c, T.StringType()) for c in columns])
-    return files.mapInPandas(lambda it: _first_sheets(it, columns), schema)
-
-
 def read_sql(spark: SparkSession, url: str, query: str, partition_column: str | None = None,
              lower: int | None = None, upper: int | None = None, partitions: int = 8,
              properties: dict[str, str] | None = None) -> DataFrame:

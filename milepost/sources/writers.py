@@ -45,9 +45,9 @@ def write_partitions(df: DataFrame, target: str, by: list[str], fmt: str = "parq
 
     Uses dynamic partition overwrite, so rerunning the same input yields the
     same table. Rows are clustered by the partition columns first so each
-    task writes few partition folders.
+    task writes few partition folders; a large partition is split over tasks.
     """
-    (df.repartition(*[F.col(c) for c in by]).write.mode("overwrite")
+    (df.hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt).save(target))
 
 
@@ -55,7 +55,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", split_by: str | No
                     header: bool = True) -> None:
     """UTF-8 delimited text with a header; one extract folder per ``split_by`` value."""
     w = df.write.mode("overwrite").option("header", header).option("sep", sep) \
-        .option("encoding", "UTF-8")
+        .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("escape", '"')
     if split_by:
         w = w.partitionBy(split_by)
     w.csv(path)

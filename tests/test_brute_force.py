@@ -117,10 +117,11 @@ def test_category_extracts_round_trip(spark, data_root, scale, scratch):
     listed = {r.project_code: r.extract for r in pr.write_delimited_extracts(spark, tables, f"{scratch}/x").collect()}
     projects = rows(tables, "projects")
     assert len(listed) == len(projects)
-    back = spark.read.option("header", True).csv(f"{scratch}/x")
-    got = sorted((r.project_code, r.business_category) for r in back.select("project_code", "business_category")
-                 .collect())
-    assert got == sorted((p["project_code"], p["business_category"]) for p in projects)
+    table = spark.read.parquet(f"{tables}/projects.parquet")
+    back = (spark.read.schema(table.schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("enforceSchema", False).schema(", ".join(f"{c} {t}" for c, t in table.dtypes if c != "business_category") + ", business_category string")
+            .csv(f"{scratch}/x"))
+    assert back.select(*table.columns).exceptAll(table).isEmpty() and table.exceptAll(back.select(*table.columns)).isEmpty()
     for p in projects:
         cat = p["business_category"]
         assert listed[p["project_code"]] == f"business_category={cat if cat is not None else '__HIVE_DEFAULT_PARTITION__'}"
@@ -136,11 +137,11 @@ def test_new_achievements_against_lists(spark, data_root, scale):
     projects = spark.read.parquet(f"{tables}/projects.parquet")
     miles = spark.read.parquet(f"{tables}/milestones.parquet")
     now = {(r.project_code, r.label) for r in pf.achievement_rows(miles, projects, pf.AS_OF).collect()}
-    before = pf.master(projects, miles, pf.PREVIOUS_RUN).select("project_code", "achievements").collect()
-    stored = {(r.project_code, x.strip()) for r in before if r.achievements for x in r.achievements.split(",")}
+    stored = {(r.project_code, r.label) for r in pf.achievement_rows(miles, projects, pf.PREVIOUS_RUN).collect()}
     got = [(r.project_code, r.label) for r in pf.new_achievements(spark, tables).collect()]
     assert len(got) == len(set(got))
     assert set(got) == now - stored
+    assert pf.new_achievements(spark, tables, previous_as_of=pf.AS_OF).isEmpty()
     assert all(label.endswith("Achieved") for _, label in got)
     assert ms.ACHIEVEMENT_YEAR == pf.AS_OF.year
 
@@ -435,9 +436,12 @@ def test_empty_typed_table_has_the_report_schema(spark, data_root, scratch):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_hot_group_numbering_matches_window_numbering(spark, data_root, scale):
-    """Forcing the split path for every group larger than 20 rows (the hot
-    project among them) numbers the real milestone rows exactly as the plain
-    window does."""
+    """Numbering in buckets gives the milestone rows, the hot project's among
+    them, the numbers that one window over each group gives."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from milepost.operators.ordering import sort_exprs
     from milepost.operators import windows
     from milepost.plans import milestones as ms
 
@@ -445,7 +449,7 @@ def test_hot_group_numbering_matches_window_numbering(spark, data_root, scale):
     named = ms.named_rows(spark.read.parquet(f"{tables}/milestones.parquet").select(
         "row_id", "project_code", "milestone", "plan_finish"))
     keys, order = ["project_code", "milestone"], ms.LABEL_ORDER_BY
-    plain = {r.row_id: r.rn for r in windows.number_rows(named, keys, order).collect()}
-    split = {r.row_id: r.rn for r in windows.number_rows(named, keys, order, pieces=8, small_group_rows=20).collect()}
+    plain = {r.row_id: r.rn for r in named.withColumn("rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_exprs(order)))).collect()}
+    split = {r.row_id: r.rn for r in windows.number_rows(named, keys, order).collect()}
     assert split == plain
     assert max(plain.values()) > 20

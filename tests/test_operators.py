@@ -79,13 +79,12 @@ def test_labels_numbers_and_identifiers(spark):
 
 def test_number_rows_is_gapless_per_group_across_pieces(spark):
     # one group far larger than the others, spread over many pieces
-    data = [("hot", i) for i in range(500)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 0)]
+    data = [("hot", i * 7) for i in range(500)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 0)]
     df = spark.createDataFrame(data, "k string, o int")
-    for bound in (1_000_000, 10, 0):
-        got = windows.number_rows(df, ["k"], ["o"], pieces=8, small_group_rows=bound).collect()
-        assert len(got) == len(data)
-        _assert_gapless(got)
-    whole = windows.number_rows(df, [], ["k", "o"], pieces=8, small_group_rows=3).collect()
+    got = windows.number_rows(df, ["k"], ["o"]).collect()
+    assert len(got) == len(data)
+    _assert_gapless(got)
+    whole = windows.number_rows(df, [], ["k", "o"]).collect()
     assert sorted(r.rn for r in whole) == list(range(1, len(data) + 1))
 
 
@@ -128,54 +127,6 @@ def test_load_with_quarantine(spark, scratch):
     assert rej[0].file.endswith("load.csv")
 
 
-def _tiny_workbook(sheet_xml: str, date1904: bool = False) -> bytes:
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
-    pr = '<workbookPr date1904="1"/>' if date1904 else ""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}">{pr}'
-                                      '<sheets><sheet name="A" sheetId="1" r:id="rId7"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}">'
-                                                 '<Relationship Id="rId7" Target="/xl/worksheets/data.xml"/>'
-                                                 '</Relationships>')
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t>code</t></si>'
-                                           '<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>x</t></rPh></si></sst>')
-        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
-                                    '</cellXfs></styleSheet>')
-        z.writestr("xl/worksheets/data.xml", f'<worksheet xmlns="{main}"><sheetData>{sheet_xml}</sheetData></worksheet>')
-    return buf.getvalue()
-
-
-def test_first_sheet_rows_decodes_cell_kinds():
-    from milepost.sources.workbook import first_sheet_rows
-
-    sheet = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="inlineStr"><is><t>flag</t></is></c></row>'
-             '<row r="3"><c r="A3" t="s"><v>1</v></c><c r="B3"><v>2.50</v></c><c r="C3" t="b"><v>1</v></c>'
-             '<c r="D3" s="1"><v>45658</v></c><c r="E3" t="str"><f>A1</f><v>code</v></c><c r="F3"><v>7</v></c></row>')
-    rows = first_sheet_rows(_tiny_workbook(sheet))
-    assert rows == [["code", None, "flag"], [],
-                    ["rich text", "2.5", "TRUE", "2025-01-01 00:00:00", "code", "7"]]
-    rows_1904 = first_sheet_rows(_tiny_workbook('<row r="1"><c r="A1" s="1"><v>0.5</v></c></row>', date1904=True))
-    assert rows_1904 == [["1904-01-01 12:00:00"]]
-
-
-def test_read_workbooks_takes_columns_by_header(spark, scratch):
-    sheet = ('<row r="2"><c r="B2" t="inlineStr"><is><t> code </t></is></c>'
-             '<c r="C2" t="inlineStr"><is><t>other</t></is></c></row>'
-             '<row r="3"><c r="B3" t="inlineStr"><is><t>GX-1</t></is></c></row>'
-             '<row r="4"></row>'
-             '<row r="5"><c r="C5"><v>3</v></c></row>')
-    with open(os.path.join(scratch, "book.xlsx"), "wb") as f:
-        f.write(_tiny_workbook(sheet))
-    with open(os.path.join(scratch, "notes.txt"), "w") as f:
-        f.write("not a workbook")
-    got = readers.read_workbooks(spark, scratch, ["code", "missing"]).collect()
-    assert [(r.sheet_row, r.code, r.missing) for r in sorted(got, key=lambda r: r.sheet_row)] == \
-        [(3, "GX-1", None), (5, None, None)]
-
-
 def test_json_feed_shards_follow_size_and_keep_order(spark, scratch):
     import datetime as dt
     import glob
