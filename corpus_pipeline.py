@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.llm import encoding, mixing, quality, similarity, suffixes
-from milepost.llm.scratch import saved
+from milepost.session import saved
 from milepost.tables import load
 
 

@@ -1,22 +1,11 @@
-"""Intermediate tables in the shared scratch folder, and components of a link table."""
+"""Components of a link table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.session import scratch_path
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back.
-
-    Later steps start from the files, so a lost executor costs no recomputing
-    of what came before, and a table used twice is computed once.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from milepost.session import saved
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.scratch import saved
+from milepost.session import saved
 from milepost.tables import load
 
 MIN_WORDS = 5

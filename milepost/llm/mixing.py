@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.scratch import saved
+from milepost.session import saved
 from milepost.tables import load
 
 WEIGHTS = (3.0, 1.0, 2.0)

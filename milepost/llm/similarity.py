@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.scratch import components, saved
+from milepost.llm.components import components
 from milepost.llm.strings import TO_LOWER, Names, joined, mix, pieces, words
+from milepost.session import saved
 from milepost.tables import load
 
 SHINGLE_WORDS = 5

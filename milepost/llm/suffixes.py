@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.scratch import saved
 from milepost.llm.strings import Names, mix, pieces
+from milepost.session import saved
 from milepost.tables import load
 
 LENGTH = 400
