@@ -95,6 +95,13 @@ def parse_timestamp(text, formats=DEFAULT_TIMESTAMP_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats])
 
 
+def parse_date(text) -> Column:
+    """A real date written as yyyy-MM-dd or MM/dd/yyyy; other text becomes null."""
+    c = F.trim(col(text))
+    return F.when(c.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})$"),
+                  parse_timestamp(c, ("yyyy-MM-dd", "MM/dd/yyyy")).cast("date"))
+
+
 def parse_timestamps(df, columns: list[str], formats=DEFAULT_TIMESTAMP_FORMATS,
                      errors: str = "coerce"):
     """Parse text columns to timestamps; ``errors='raise'`` fails on bad text."""

@@ -73,13 +73,6 @@ def number_repeats(df: DataFrame, keys: list[str], label: str, order: list[str],
         .otherwise(F.concat(F.col(label), (F.col("_rep") - 1).cast("string")))).drop("_rep")
 
 
-def group_size(df: DataFrame, keys: list[str], out: str = "group_size") -> DataFrame:
-    """The row count of each row's group, on every row."""
-    sizes = df.groupBy(*[F.col(k).alias("_gk_" + k) for k in keys]).agg(F.count(F.lit(1)).alias(out))
-    cond = [F.col(k).eqNullSafe(F.col("_gk_" + k)) for k in keys]
-    return df.join(sizes, on=cond, how="left").select(*df.columns, out)
-
-
 def anchor_values(df: DataFrame, keys: list[str], event: str, anchors: dict[str, list[str]],
                   order: list[str] | None = None) -> DataFrame:
     """Per key, the values held on the row of each named anchor event.
@@ -139,15 +132,16 @@ def fill_from_anchor(df: DataFrame, keys: list[str], event: str, anchor: str, co
 
 
 def anchor_measures(df: DataFrame, keys: list[str], event: str, date: str,
-                    measures: dict[str, tuple[str, str, str]], order: list[str] | None = None) -> DataFrame:
+                    measures: dict[str, tuple[str, str | None, str]], order: list[str] | None = None) -> DataFrame:
     """Several anchor-relative measures from one anchor aggregation and one join.
 
     ``measures`` maps an output column to (anchor event, row column, anchor
     column): the output is ``row column - anchor's column`` in fractional
-    months. Each is null on its anchor's row, on rows undated or dated before
+    months, or the anchor's value itself without a row column. Each is null on its anchor's row, on rows undated or dated before
     that anchor, and for keys without it. This one function expresses the
     variance to an anchor value, the time elapsed since the anchor's own date,
-    and the time since a milestone date held on the anchor row.
+    the time since a milestone date held on the anchor row, and the value as it
+    stood at the anchor.
     """
     spec: dict[str, list[str]] = {}
     for anchor, _, acol in measures.values():
@@ -156,39 +150,12 @@ def anchor_measures(df: DataFrame, keys: list[str], event: str, date: str,
             spec[anchor].append(acol)
     joined = with_anchors(df, keys, event, spec, order)
     out = joined.withColumns({
-        name: F.when(after_anchor(event, anchor, date), fractional_months(F.col(rcol), _a(anchor, acol)))
+        name: F.when(after_anchor(event, anchor, date),
+                     fractional_months(F.col(rcol), _a(anchor, acol)) if rcol else _a(anchor, acol))
         for name, (anchor, rcol, acol) in measures.items()})
     return _drop_anchor_columns(out, spec)
 
 
-def variance_from_anchor(df: DataFrame, keys: list[str], event: str, anchor: str, date: str,
-                         columns: dict[str, str], order: list[str] | None = None) -> DataFrame:
-    """``out = (value - anchor's value)`` in fractional months, for later rows."""
-    return anchor_measures(df, keys, event, date, {o: (anchor, c, c) for o, c in columns.items()}, order)
-
-
-def elapsed_since_anchor(df: DataFrame, keys: list[str], event: str, anchor: str, date: str,
-                         out: str, order: list[str] | None = None) -> DataFrame:
-    """Months from the anchor's own date to each later row's date."""
-    return anchor_measures(df, keys, event, date, {out: (anchor, date, date)}, order)
-
-
-def elapsed_since_anchor_milestone(df: DataFrame, keys: list[str], event: str, anchor: str,
-                                   date: str, column: str, out: str,
-                                   order: list[str] | None = None) -> DataFrame:
-    """Row date minus a milestone date held on the anchor row, in months."""
-    return anchor_measures(df, keys, event, date, {out: (anchor, date, column)}, order)
-
-
-def value_at_anchor(df: DataFrame, keys: list[str], event: str, anchor: str, date: str,
-                    column: str, out: str, order: list[str] | None = None) -> DataFrame:
-    """Carry the anchor row's value of ``column`` to rows dated after it."""
-    spec = {anchor: list(dict.fromkeys([date, column]))}
-    joined = with_anchors(df, keys, event, spec, order)
-    return _drop_anchor_columns(
-        joined.withColumn(out, F.when(after_anchor(event, anchor, date), _a(anchor, column))), spec)
-
-
 def change_from_previous(df: DataFrame, keys: list[str], order: list[str],
                          columns: dict[str, str]) -> DataFrame:
     """``out = value - previous row's value`` within a key in ``order``.

@@ -156,6 +156,19 @@ def write_empty_typed_table(spark: SparkSession, tables_dir: str, target: str |
     return spark.read.parquet(target)
 
 
+def baseline_plan_at_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filing plan as it stood at DP3, and the months since the dates held at DP3 and Actual PPS."""
+    selected = select_baselines(*_inputs(spark, tables_dir))
+    measures = {
+        "pps_at_dp3": ("DP3", None, "phase_3_start"),
+        "nda_sub_at_dp3": ("DP3", None, "nda_submission"),
+        "months_since_dp3_date": ("DP3", "baseline_date", "dp3"),
+        "months_since_pps_date": ("Actual PPS", "baseline_date", "phase_3_start"),
+    }
+    return windows.anchor_measures(selected, ["project_code"], "baseline_event", "baseline_date", measures) \
+        .select(*KEYS, "baseline_date", *measures)
+
+
 # --- KPI snapshots -------------------------------------------------------
 
 KPI_SENTINELS = ["", "nan", "null", "00:00.0"]
@@ -263,7 +276,7 @@ corr AS (
 patched AS (
   SELECT f.row_id, f.project_code, f.baseline_event,
     coalesce(c.baseline_date, f.baseline_date) AS baseline_date,
-    coalesce(c.pps, f.pps) AS pps,
+    coalesce(c.pps, f.pps) AS pps, f.dp3,
     coalesce(c.phase_3_start, f.phase_3_start) AS phase_3_start,
     f.lslv_nda_submission, f.lslv_maa_submission,
     coalesce(c.nda_submission, f.nda_submission) AS nda_submission,
@@ -315,6 +328,20 @@ LEFT JOIN selected d ON d.project_code = s.project_code AND d.baseline_event = '
 LEFT JOIN selected p ON p.project_code = s.project_code AND p.baseline_event = 'Actual PPS'
 """
 
+BASELINE_PLAN_AT_ANCHOR_SQL = f"""
+WITH {_SELECTION_SQL}
+SELECT s.project_code, s.baseline_event, s.baseline_date,
+  CASE WHEN s.baseline_event <> 'DP3' AND s.baseline_date >= d.baseline_date THEN d.phase_3_start END AS pps_at_dp3,
+  CASE WHEN s.baseline_event <> 'DP3' AND s.baseline_date >= d.baseline_date THEN d.nda_submission END AS nda_sub_at_dp3,
+  CASE WHEN s.baseline_event <> 'DP3' AND s.baseline_date >= d.baseline_date
+       THEN {_fm('s.baseline_date', 'd.dp3')} END AS months_since_dp3_date,
+  CASE WHEN s.baseline_event <> 'Actual PPS' AND s.baseline_date >= p.baseline_date
+       THEN {_fm('s.baseline_date', 'p.phase_3_start')} END AS months_since_pps_date
+FROM selected s
+LEFT JOIN selected d ON d.project_code = s.project_code AND d.baseline_event = 'DP3'
+LEFT JOIN selected p ON p.project_code = s.project_code AND p.baseline_event = 'Actual PPS'
+"""
+
 BASELINE_REASONS_LONG_SQL = f"""
 WITH {_SELECTION_SQL}
 SELECT project_code, baseline_event, baseline_date, 'PPS' AS reason_type, pps_reason AS reason FROM selected

@@ -14,12 +14,15 @@ itself the output.
 from __future__ import annotations
 
 import datetime as dt
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.common import blank, folded
 from milepost.operators import joins, reshape, windows
+from milepost.operators.rules import recode
 from milepost.tables import load
 
 AS_OF = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
@@ -50,10 +53,15 @@ ACHIEVEMENT_NAMES = ["CS", "FIH", "PoC", "Phase 3 Start", "NDA Submission", "MAA
 PLAN_TYPE_ORDER = ["DX", "XFN", "70D"]
 
 # Stage success probabilities multiplied up to a milestone.
-PRECLINICAL = ["p_preclinical"]
-TO_POC = ["p_preclinical", "p_1"]
-TO_PHASE_2B = ["p_preclinical", "p_1", "p_2a"]
-TO_PHASE_3 = ["p_preclinical", "p_1", "p_2a", "p_2b"]
+STAGE_CHANCES = ["p_preclinical", "p_1", "p_2a", "p_2b"]
+# Milestones by the number of stages that must succeed before them; others have no probability.
+STAGES_BEFORE = {
+    1: ["IND Submission", "IND Approval", "FIH"],
+    2: ["PSS"],
+    3: ["Phase 2b Start"],
+    4: ["PoC", "Phase 3 Start", "NDA Submission", "NDA Approval", "MAA Submission", "MAA Approval",
+        "JNDA Submission", "JNDA Approval", "CNDA Submission", "CNDA Approval"],
+}
 
 # Milestones read off the project row for the nearest past and future event.
 EARLY_COLUMNS = [("cs", "CS"), ("reg_tox_start", "Tox Start"), ("nco", "NCO"),
@@ -392,27 +400,19 @@ def ld_status_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Probabilities and goals -----------------------------------------------
 
-def _product(columns: list[str]) -> Column:
-    out = F.col(columns[0])
-    for c in columns[1:]:
-        out = out * F.col(c)
-    return out
-
-
 def stage_probability_of(name: Column) -> Column:
-    """Product of the stage probabilities leading to the milestone ``name``."""
-    filing = name.endswith("Submission") | name.endswith("Approval")
-    return (F.when(name.isin("FIH", "IND Approval"), _product(PRECLINICAL))
-            .when(name == "PoC", _product(TO_POC))
-            .when(name == "Phase 2b Start", _product(TO_PHASE_2B))
-            .when(name.isin("Phase 3 Start", "PSS") | filing, _product(TO_PHASE_3))
-            .otherwise(F.lit(1.0)))
+    """Product of the stage probabilities before the milestone ``name``; null for a milestone without stages."""
+    out = F.lit(None).cast("double")
+    for stages, names in STAGES_BEFORE.items():
+        product = reduce(operator.mul, [F.col(c) for c in STAGE_CHANCES[:stages]])
+        out = F.when(name.isin(names), product).otherwise(out)
+    return out
 
 
 def stage_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = load(spark, tables_dir, "milestones", ["project_code", "milestone"]) \
         .where(F.col("milestone").isNotNull()).distinct()
-    projects = load(spark, tables_dir, "projects", ["project_code"] + TO_PHASE_3)
+    projects = load(spark, tables_dir, "projects", ["project_code"] + STAGE_CHANCES)
     return pairs.join(projects, on="project_code", how="inner") \
         .select("project_code", "milestone", stage_probability_of(F.col("milestone")).alias("probability"))
 
@@ -425,12 +425,40 @@ def milestone_goals(spark: SparkSession, tables_dir: str, first_year: int = 2024
     year = F.year("plan_start")
     cand = rows.where(F.col("milestone").isNotNull() & year.between(first_year, last_year))
     first = windows.keep_first(cand, ["project_code", "milestone"], ["plan_finish", "row_id"])
-    projects = load(spark, tables_dir, "projects", ["project_code", "business_category"] + TO_PHASE_3)
+    projects = load(spark, tables_dir, "projects", ["project_code", "business_category"] + STAGE_CHANCES)
     return first.join(projects, on="project_code", how="inner").select(
         "project_code", "milestone", "row_id", "plan_start", "plan_finish", "pct_complete", "business_category",
         stage_probability_of(F.col("milestone")).alias("probability"))
 
 
+# Early milestones that goals are presented for, and the names shown for categories.
+PRESENTED_GOALS = ["LD", "CS", "FIH", "PoC", "PSS"]
+COMPOUND_TYPES = {"Biologic": "Bio", "Vaccine": "Vx", "Small Molecule": "SM"}
+SHOWN_CATEGORIES = {"Oncology": "Oncology-Solid"}
+
+
+def goal_presentation_list(spark: SparkSession, tables_dir: str, first_year: int = 2023,
+                           last_year: int = 2028) -> DataFrame:
+    """Each live project's next planned early milestones as presentations show them, ties included.
+
+    A project is live while it is ongoing or a placeholder, or if it achieved a milestone this year.
+    """
+    rows = load(spark, tables_dir, "milestones", ["row_id", "project_code", "milestone", "plan_start", "plan_finish"])
+    goals = rows.where(F.col("milestone").isin(PRESENTED_GOALS) & F.year("plan_start").between(first_year, last_year))
+    nearest = windows.rows_at_minimum(goals.distinct(), ["project_code", "milestone"], "plan_finish")
+    achieved = year_achievements(spark, tables_dir).select("project_code").distinct().withColumn("achieved", F.lit(True))
+    live = load(spark, tables_dir, "projects").join(achieved, "project_code", "left") \
+        .where(folded("status").isin("ongoing", "placeholder") | F.col("achieved"))
+    return nearest.join(live, "project_code").select(
+        "row_id", "project_code", "milestone",
+        F.concat("project_code", "milestone", F.year("plan_finish").cast("string")).alias("identifier"),
+        F.date_format("plan_start", "yyyy-MM-dd").alias("target_date"),
+        recode(F.trim("modality"), COMPOUND_TYPES).alias("compound_type"),
+        recode("business_category", SHOWN_CATEGORIES).alias("business_category"),
+        F.coalesce("stage", F.lit("N/A")).alias("stage"),
+        stage_probability_of(F.col("milestone")).alias("probability"))
+
+
 # --- Regional sister projects -----------------------------------------------
 
 SISTERS = {"japan": ("japan_code", "JNDA Submission"), "china": ("china_code", "CNDA Submission")}
@@ -670,12 +698,11 @@ FROM u
 """
 
 _PROBABILITY_SQL = """
-CASE WHEN {m} IN ('FIH', 'IND Approval') THEN p_preclinical
-     WHEN {m} = 'PoC' THEN p_preclinical * p_1
+CASE WHEN {m} IN ('IND Submission', 'IND Approval', 'FIH') THEN p_preclinical
+     WHEN {m} = 'PSS' THEN p_preclinical * p_1
      WHEN {m} = 'Phase 2b Start' THEN p_preclinical * p_1 * p_2a
-     WHEN {m} IN ('Phase 3 Start', 'PSS') OR {m} LIKE '%Submission' OR {m} LIKE '%Approval'
-       THEN p_preclinical * p_1 * p_2a * p_2b
-     ELSE 1.0 END"""
+     WHEN {m} IN ('PoC', 'Phase 3 Start') OR regexp_full_match({m}, '(NDA|MAA|JNDA|CNDA) (Submission|Approval)')
+       THEN p_preclinical * p_1 * p_2a * p_2b END"""
 
 STAGE_PROBABILITY_SQL = f"""
 SELECT m.project_code, m.milestone, {_PROBABILITY_SQL.format(m='m.milestone')} AS probability
@@ -695,6 +722,24 @@ SELECT c.project_code, c.milestone, c.row_id, c.plan_start, c.plan_finish, c.pct
 FROM c JOIN projects p ON p.project_code = c.project_code
 """
 
+GOAL_PRESENTATION_LIST_SQL = f"""
+WITH goals AS (
+  SELECT DISTINCT row_id, project_code, milestone, plan_start, plan_finish FROM milestones
+  WHERE milestone IN ('LD', 'CS', 'FIH', 'PoC', 'PSS') AND year(plan_start) BETWEEN 2023 AND 2028
+    AND plan_finish IS NOT NULL
+),
+nearest AS (SELECT * FROM goals QUALIFY rank() OVER (PARTITION BY project_code, milestone ORDER BY plan_finish) = 1)
+SELECT g.row_id, g.project_code, g.milestone, g.project_code || g.milestone || year(g.plan_finish) AS identifier,
+  strftime(g.plan_start, '%Y-%m-%d') AS target_date,
+  CASE trim(modality) WHEN 'Biologic' THEN 'Bio' WHEN 'Vaccine' THEN 'Vx' WHEN 'Small Molecule' THEN 'SM'
+    ELSE trim(modality) END AS compound_type,
+  CASE business_category WHEN 'Oncology' THEN 'Oncology-Solid' ELSE business_category END AS business_category,
+  coalesce(stage, 'N/A') AS stage, {_PROBABILITY_SQL.format(m='g.milestone')} AS probability
+FROM nearest g JOIN projects p ON p.project_code = g.project_code
+WHERE lower(trim(status)) IN ('ongoing', 'placeholder')
+  OR p.project_code IN (SELECT project_code FROM ({YEAR_ACHIEVEMENTS_SQL}))
+"""
+
 REGIONAL_SISTER_MILESTONES_SQL = """
 WITH firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY project_code, milestone

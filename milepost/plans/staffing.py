@@ -104,6 +104,17 @@ def staffing_status_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle_status(positions, override_rules(positions)).select("position_row", "status")
 
 
+def headcount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project and calendar month, the positions filled at any time in it and their mean rate."""
+    end = F.least("allocation_end", "last_day")  # a null last day leaves the allocation's end
+    filled = load(spark, tables_dir, "positions").withColumn("end", end).where(
+        F.col("allocation_end").isNotNull() & (F.col("end") >= F.col("joining"))
+        & ~F.col("descoped").eqNullSafe("Descoped"))
+    months = F.sequence(F.trunc("joining", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH"))
+    return filled.select("project_code", "rate", F.explode(months).alias("month")).groupBy("project_code", "month") \
+        .agg(F.count(F.lit(1)).alias("headcount"), F.avg("rate").alias("mean_rate"))
+
+
 # --- Reference SQL (DuckDB) -----------------------------------------------
 
 def _b(c: str, text: bool = True) -> str:
@@ -154,3 +165,16 @@ SELECT position_row, CASE
   ELSE 'Incomplete' END AS status
 FROM positions
 """
+
+HEADCOUNT_BY_MONTH_SQL = """
+WITH filled AS (
+  SELECT project_code, rate, joining, least(allocation_end, coalesce(last_day, allocation_end)) AS until
+  FROM positions WHERE joining IS NOT NULL AND allocation_end IS NOT NULL AND descoped IS DISTINCT FROM 'Descoped'
+),
+months AS (
+  SELECT project_code, rate,
+    unnest(generate_series(date_trunc('month', joining)::TIMESTAMP, until::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month
+  FROM filled WHERE until >= joining
+)
+SELECT project_code, month, count(*) AS headcount, avg(rate) AS mean_rate FROM months GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.dates import date_encodings, format_date
+from milepost.functions.dates import date_encodings, format_date, fractional_days
 from milepost.operators import joins, windows
 from milepost.session import saved, scratch_path
 from milepost.sources import feeds, writers
@@ -308,6 +308,24 @@ def study_catalog_feed(spark: SparkSession, tables_dir: str, target: str | None
     return records
 
 
+def enrollment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per study and event, how far the latest actual count lies behind plan, in subjects and in days."""
+    keys = ["protocol_id", "event"]
+    points = load(spark, tables_dir, "enrollment_points").where(F.col("event_date").isNotNull())
+    latest = points.where(F.col("curve_type") == "Actual").groupBy(*keys).agg(
+        F.max(F.struct("event_date", "subjects")).alias("latest")) \
+        .select(*keys, F.col("latest.event_date").alias("actual_date"), F.col("latest.subjects").alias("actual"))
+    plan = points.where(F.col("curve_type") == "Planned").select(*keys, "event_date", "subjects")
+    due = F.when(F.col("event_date") <= F.col("actual_date"), F.struct("event_date", "subjects"))
+    compared = latest.join(plan, keys, "left").groupBy(*keys, "actual_date", "actual").agg(
+        F.max(due)["subjects"].alias("due"), F.count("event_date").alias("planned_points"),
+        F.min(F.when(F.col("subjects") >= F.col("actual"), F.col("event_date"))).alias("reached"))
+    planned = F.coalesce("due", F.when(F.col("planned_points") > 0, F.lit(0.0)))
+    return compared.select(*keys, "actual_date", "actual", planned.alias("planned"),
+                           (planned - F.col("actual")).alias("behind"),
+                           fractional_days("actual_date", "reached").alias("days_behind"))
+
+
 # --- Reference SQL (DuckDB) -----------------------------------------------
 
 STUDY_COHORT_SQL = """
@@ -371,3 +389,25 @@ SELECT study_number,
               ELSE trim(x) END), ';') END AS contacts
 FROM studies
 """
+
+ENROLLMENT_LAG_SQL = """
+WITH points AS (SELECT * FROM enrollment_points WHERE event_date IS NOT NULL),
+latest AS (
+  SELECT protocol_id, event, event_date AS actual_date, max(subjects) AS actual FROM points p
+  WHERE curve_type = 'Actual' AND event_date = (SELECT max(event_date) FROM points q WHERE q.curve_type = 'Actual'
+    AND q.protocol_id = p.protocol_id AND q.event = p.event)
+  GROUP BY ALL
+),
+compared AS (
+  SELECT l.*,
+    CASE WHEN count(p.event_date) > 0 THEN coalesce(
+      arg_max(p.subjects, (p.event_date, p.subjects)) FILTER (p.event_date <= l.actual_date), 0) END AS planned,
+    min(p.event_date) FILTER (p.subjects >= l.actual) AS reached
+  FROM latest l LEFT JOIN points p
+    ON p.protocol_id = l.protocol_id AND p.event = l.event AND p.curve_type = 'Planned'
+  GROUP BY ALL
+)
+SELECT protocol_id, event, actual_date, actual, planned, planned - actual AS behind,
+  (epoch_us(actual_date) - epoch_us(reached)) / 86400000000.0::DOUBLE AS days_behind
+FROM compared
+"""

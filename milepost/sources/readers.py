@@ -90,44 +90,37 @@ def _unzip_member(batches: Iterator[pd.DataFrame], member: str) -> Iterator[pd.D
                     texts.append(z.read(member).decode("utf-8"))
             except (zipfile.BadZipFile, KeyError):
                 texts.append(None)
-        yield pd.DataFrame({"path": batch["path"], "modified": batch["modificationTime"], "json": texts})
+        yield batch[["path", "modified", "is_newest"]].assign(content=texts)
 
 
-def read_zipped_json(spark: SparkSession, path: str, member: str, schema: T.StructType | None = None,
+def read_members(archives: DataFrame, member: str) -> DataFrame:
+    """The text of one member of each zip: (path, modified, is_newest, content).
+
+    ``archives`` has the columns of Spark's binary files. They are opened inside
+    the tasks; one without the member, or not a zip, gives null text. The newest
+    archive is marked; of equally new ones it is that with the greatest path.
+    """
+    newest = archives.agg(F.max(F.struct("modificationTime", "path"))["path"].alias("path")) \
+        .withColumn("newest", F.lit(True))
+    marked = archives.join(newest, "path", "left").select(
+        "path", F.col("modificationTime").alias("modified"), F.coalesce("newest", F.lit(False)).alias("is_newest"),
+        "content")
+    return marked.mapInPandas(lambda it: _unzip_member(it, member),
+                              "path string, modified timestamp, is_newest boolean, content string")
+
+
+def read_zipped_json(spark: SparkSession, path: str, member: str, schema: T.StructType | str | None = None,
                      latest_only: bool = False, glob: str = "*.zip") -> DataFrame:
-    """One JSON member of each zip under ``path`` (or of the newest zip only;
-    ties go to the greatest path): (path, modified, json text[, doc]).
+    """One JSON member of each zip under ``path``, or of the newest zip only:
+    (path, modified, json text[, doc]).
 
-    Zips are read by Spark (``binaryFile``) and opened inside the tasks; a zip
-    without the member, or not a zip, gives null text.
+    The newest zip is found by its time and path, before any content is read.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path) \
         .select("path", "modificationTime", "content")
     if latest_only:
-        files = files.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).limit(1)
-    out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified", T.TimestampType()),
-                               T.StructField("json", T.StringType())])
-    out = files.mapInPandas(lambda it: _unzip_member(it, member), out_schema)
+        newest = files.agg(F.max(F.struct("modificationTime", "path")).alias("last")).select("last.*").first()
+        files = files.where((F.col("modificationTime") == F.lit(newest["modificationTime"]))
+                            & (F.col("path") == F.lit(newest["path"])))
+    out = read_members(files, member).select("path", "modified", F.col("content").alias("json"))
     return out.withColumn("doc", F.from_json("json", schema)) if schema is not None else out
-
-
-def load_with_quarantine(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
-                         header: bool = True, load_type: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read delimited files by pattern; rows that do not fit ``schema`` go to
-    the quarantine with their file, raw line, load type and the fields that did
-    parse. Returns (good, rejects)."""
-    corrupt = "_corrupt_record"
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    full = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
-    rows = (spark.read.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", corrupt).schema(full).csv(path)
-            .withColumn("_file", F.col("_metadata.file_path")))
-    good = rows.where(F.col(corrupt).isNull()).drop(corrupt, "_file")
-    # The rejects also carry what did parse (as JSON), which keeps the scan
-    # reading real columns: Spark refuses scans that read only the corrupt column.
-    parsed = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]))
-    bad = rows.where(F.col(corrupt).isNotNull()).select(F.col("_file").alias("file"), F.col(corrupt).alias("line"),
-                                                         F.lit(load_type).cast("string").alias("load_type"),
-                                                         parsed.alias("parsed"))
-    return good, bad

@@ -30,14 +30,14 @@ def appearances(files):
             occ += [("option", doc.get("ModelId"), doc.get("ModelName"), top_sim),
                     ("project", doc.get("ParentId"), doc.get("ParentName"), top_sim),
                     ("portfolio", doc.get("ParentId"), doc.get("ParentName"), top_sim)]
-        occ.append(("simulation", top_sim, doc.get("ModelName"), top_sim))
+        occ.append(("simulation", top_sim, doc.get("Label"), top_sim))
         for dim, guid, name, sim in occ:
             if guid is not None:
                 yield (f["modified"], f["path"], -1), dim, guid, name, sim
         for i, c in enumerate(kids):
             for dim, guid, name, sim in [("option", c.get("ModelId"), c.get("ModelName"), c.get("SimulationId")),
                                          ("project", c.get("ParentId"), c.get("ParentName"), top_sim),
-                                         ("simulation", c.get("SimulationId"), c.get("ModelName"),
+                                         ("simulation", c.get("SimulationId"), doc.get("Label"),
                                           c.get("SimulationId"))]:
                 if guid is not None:
                     yield (f["modified"], f["path"], i), dim, guid, name, sim

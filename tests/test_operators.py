@@ -116,17 +116,6 @@ def test_read_zipped_json_latest_only(spark, scratch):
     assert [r.doc.a for r in latest] == [2]
 
 
-def test_load_with_quarantine(spark, scratch):
-    # made-up extract with one malformed line
-    with open(os.path.join(scratch, "load.csv"), "w") as f:
-        f.write("id,amount\n1,2.5\n2,oops\n3,4\n")
-    good, bad = readers.load_with_quarantine(spark, scratch, "id int, amount double", load_type="daily")
-    assert sorted(tuple(r) for r in good.collect()) == [(1, 2.5), (3, 4.0)]
-    rej = bad.collect()
-    assert [(r.line, r.load_type) for r in rej] == [("2,oops", "daily")]
-    assert rej[0].file.endswith("load.csv")
-
-
 def test_json_feed_shards_follow_size_and_keep_order(spark, scratch):
     import datetime as dt
     import glob
