@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.common import folded
@@ -296,34 +296,23 @@ def asof_snapshot_join(left: DataFrame, right: DataFrame, keys: list[str], left_
     that time are attached (ties survive). ``how='left'`` keeps left rows
     without a match (undated, or no dated snapshot) once with nulls.
 
-    The time matching runs on distinct (key, time) pairs only, so a key with
-    many rows costs no more than its number of distinct dates, and the
-    final equi-join on (key, time) spreads the rows of a large key.
+    The snapshot times of a key are gathered in one list (snapshots are taken
+    on a calendar, so it is short however many rows they have), and every left
+    row picks its time from that list: no row waits for the others of its key.
     """
-    snaps = right.where(F.col(right_ts).isNotNull()).select(*keys, F.col(right_ts).alias("_t")) \
-        .distinct().withColumn("_snap", F.lit(1))
-    wants = left.where(F.col(left_ts).isNotNull()).select(*keys, F.col(left_ts).alias("_t")) \
-        .distinct().withColumn("_snap", F.lit(0))
-    events = snaps.unionByName(wants)
-    snap_t = F.when(F.col("_snap") == 1, F.col("_t"))
-    # Running frames only: the first snapshot at or after a time is the last
-    # one seen walking backwards (snapshots first on equal times).
-    backwards = Window.partitionBy(*keys).orderBy(F.col("_t").desc(), F.col("_snap").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards = Window.partitionBy(*keys).orderBy(F.col("_t").asc(), F.col("_snap").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = (events
-               .withColumn("_next", F.last(snap_t, ignorenulls=True).over(backwards))
-               .withColumn("_prev", F.last(snap_t, ignorenulls=True).over(forwards))
-               .where(F.col("_snap") == 0)
-               .select(*[F.col(k).alias("_mk_" + k) for k in keys], F.col("_t").alias("_lt"),
-                       F.coalesce("_next", "_prev").alias("_match")))
+    rcols = [c for c in right.columns if c not in keys]
+    clash = sorted(set(rcols) & set(left.columns))
+    if clash:
+        raise ValueError(f"columns on both sides: {clash}")
+    calendar = right.where(F.col(right_ts).isNotNull()).groupBy(*[F.col(k).alias("_mk_" + k) for k in keys]) \
+        .agg(F.collect_set(right_ts).alias("_times"))
+    later = F.array_min(F.filter("_times", lambda t: t >= F.col(left_ts)))
+    match = F.when(F.col(left_ts).isNotNull(), F.coalesce(later, F.array_max("_times")))
     join_how = "left" if how == "left" else "inner"
-    lm = left.join(matched, on=[F.col(k) == F.col("_mk_" + k) for k in keys] + [F.col(left_ts) == F.col("_lt")],
-                   how=join_how).select(*left.columns, "_match")
+    lm = left.join(calendar, on=[F.col(k) == F.col("_mk_" + k) for k in keys], how=join_how) \
+        .select(*left.columns, match.alias("_match"))
     if how != "left":
         lm = lm.where(F.col("_match").isNotNull())
-    rcols = [c for c in right.columns if c not in keys and c not in left.columns]
     r = right.where(F.col(right_ts).isNotNull()).select(
         *[F.col(k).alias("_rk_" + k) for k in keys], F.col(right_ts).alias("_rt"),
         *[F.col(c).alias("_rv_" + c) for c in rcols])

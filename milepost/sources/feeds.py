@@ -2,12 +2,9 @@
 block, XML cell feeds, and publishing to several destinations.
 
 Records are serialised on the executors (``to_json`` over a struct). A feed
-is written as numbered shards, ``part=0``, ``part=1``, ..., each a complete
-document with the same envelope and a slice of the records, so no single task
-or the driver ever holds the whole feed; reading the shards in number order
-gives the records in feed order. Unless given, the shard count follows the
-records' total size (about ``SHARD_BYTES`` per shard), so a shard stays well
-inside one task's memory however large the feed grows.
+is a folder of text files which, joined in the order of their names, are one
+document with one record to a line. It is written by a distributed sort, so no
+task and no driver holds the whole feed, and it looks the same at every size.
 """
 
 from __future__ import annotations
@@ -25,9 +22,6 @@ RUN_DATE_FORMAT = "%d-%b-%Y"
 RUN_DATE_TIME_FORMAT = "%m/%d/%Y %H:%M:%S"
 FEED_DATE_PATTERN = "yyyy/MM/dd"
 
-# Target size of one feed shard; one task builds each shard in memory.
-SHARD_BYTES = 64 * 1024 * 1024
-
 # Text values that count as empty in a feed and are left out.
 EMPTY_TEXT = ["", "nan", "NaN", "None"]
 
@@ -49,15 +43,17 @@ def _prune_type(dtype: T.DataType, c: Column, blanks: bool = True) -> Column:
         fields = [_prune_type(f.dataType, c[f.name], blanks).alias(f.name) for f in dtype.fields]
         return F.when(c.isNotNull(), F.struct(*fields))
     if isinstance(dtype, T.ArrayType):
-        return F.transform(c, lambda e: _prune_type(dtype.elementType, e, blanks))
+        return F.filter(F.transform(c, lambda e: _prune_type(dtype.elementType, e, blanks)), lambda e: e.isNotNull())
     if isinstance(dtype, T.MapType):
-        return F.transform_values(c, lambda _, v: _prune_type(dtype.valueType, v, blanks))
+        return F.map_filter(F.transform_values(c, lambda _, v: _prune_type(dtype.valueType, v, blanks)),
+                            lambda _, v: v.isNotNull())
     return c
 
 
 def prune_empty(df: DataFrame, blanks: bool = True) -> DataFrame:
     """NaN (and, with ``blanks``, blank text and 'nan' spellings) become null
-    at every depth, so the JSON writer (which omits null fields) leaves them out."""
+    fields at every depth, which the JSON writer leaves out; lists and maps lose
+    such entries."""
     return df.select(*[_prune_type(f.dataType, F.col(f.name), blanks).alias(f.name) for f in df.schema.fields])
 
 
@@ -94,32 +90,25 @@ def json_records(df: DataFrame, key: str, columns: list[str] | None = None, out:
     return parts.select(key, merged.alias(out))
 
 
-def shard_count(df: DataFrame, text: str, shard_bytes: int = SHARD_BYTES) -> int:
-    """Shards needed to keep each under ``shard_bytes`` of ``text`` (one
-    aggregation; callers pass checkpointed records, so it is a cheap scan)."""
-    total = df.agg(F.sum(F.length(F.col(text)) + 2)).first()[0] or 0
-    return max(1, -(-int(total) // shard_bytes))
+def _write_document(head: str, lines: DataFrame, tail: str, path: str) -> str:
+    """Write ``lines`` (sorted, one text column) between a first and a last line; returns ``path``."""
+    def edge(text: str) -> DataFrame:
+        return lines.sparkSession.range(0, 1, 1, 1).select(F.lit(text).alias("value"))
+
+    edge(head).union(lines).union(edge(tail)).write.mode("overwrite").text(path)
+    return path
 
 
 def write_json_feed(records: DataFrame, path: str, root: str, run_at: dt.datetime, order: str,
-                    record: str = "record", source: str | None = None, parts: int | None = None,
-                    shard_bytes: int = SHARD_BYTES) -> str:
-    """Write ``{"Metadata": {...}, root: [records...]}`` as shards.
+                    record: str = "record", source: str | None = None) -> str:
+    """Write ``{"Metadata": {...}, root: [records...]}``, records in ``order``.
 
-    Records are range-partitioned on ``order`` so shard ``i`` holds the i-th
-    slice of the feed, sorted within. ``parts`` shards, or as many as keep
-    each near ``shard_bytes``. Returns ``path``.
+    The files in ``path``, joined by name, are the document. Returns ``path``.
     """
-    parts = parts or shard_count(records, record, shard_bytes)
     head = json.dumps({"Metadata": metadata(run_at, source)})[:-1] + f", {json.dumps(root)}: ["
-    ranged = records.select(F.col(order).alias("_o"), F.col(record).alias("_r")).repartitionByRange(parts, "_o")
-    shards = (ranged.withColumn("part", F.spark_partition_id())
-              .groupBy("part")
-              .agg(F.sort_array(F.collect_list(F.struct("_o", "_r"))).alias("_rs"))
-              .select("part", F.concat(F.lit(head), F.array_join(F.transform("_rs", lambda e: e["_r"]), ", "),
-                                       F.lit("]}")).alias("value")))
-    shards.write.mode("overwrite").partitionBy("part").text(path)
-    return path
+    comma = F.when(F.monotonically_increasing_id() > 0, ",").otherwise("")  # the very first record has none before it
+    lines = records.orderBy(order, record).select(F.concat(comma, F.col(record)).alias("value"))
+    return _write_document(head, lines, "]}", path)
 
 
 def xml_escape(c: Column) -> Column:
@@ -143,22 +132,13 @@ def xml_cells(df: DataFrame, key: str, columns: list[str], element: str = "Value
                         F.col("_c.column_index").alias("column_index"), text.alias("element"))
 
 
-def write_xml_feed(cells: DataFrame, path: str, key: str, run_at: dt.datetime, parts: int | None = None,
-                   root: str = "PortfolioData", shard_bytes: int = SHARD_BYTES) -> str:
-    """Shards of ``<root><dateCreated/><Rows>elements</Rows></root>``, elements
-    column by column, then by key; ``parts`` shards or as many as keep each
-    near ``shard_bytes``."""
-    parts = parts or shard_count(cells, "element", shard_bytes)
+def write_xml_feed(cells: DataFrame, path: str, key: str, run_at: dt.datetime, root: str = "PortfolioData") -> str:
+    """Write ``<root><dateCreated/><Rows>elements</Rows></root>``, elements
+    column by column, then by key. The files in ``path``, joined by name, are the
+    document. Returns ``path``."""
     head = f"<{root}><dateCreated>{run_at.strftime('%m-%d-%Y %H:%M:%S')}</dateCreated><Rows>"
-    ranged = cells.select("column_index", F.col(key).alias("_k"), "element") \
-        .repartitionByRange(parts, "column_index", "_k")
-    shards = (ranged.withColumn("part", F.spark_partition_id())
-              .groupBy("part")
-              .agg(F.sort_array(F.collect_list(F.struct("column_index", "_k", "element"))).alias("_e"))
-              .select("part", F.concat(F.lit(head), F.array_join(F.transform("_e", lambda e: e["element"]), ""),
-                                       F.lit(f"</Rows></{root}>")).alias("value")))
-    shards.write.mode("overwrite").partitionBy("part").text(path)
-    return path
+    lines = cells.orderBy("column_index", key, "element").select(F.col("element").alias("value"))
+    return _write_document(head, lines, f"</Rows></{root}>", path)
 
 
 def publish(df: DataFrame, name: str, routes: dict[str, str], destinations: dict[str, str],

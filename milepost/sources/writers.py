@@ -19,6 +19,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that a partitioned table has folders for; none if it does not exist."""
+    if not _exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = [f.getPath().getName() for f in listed]
+    return [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
+
+
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet",
                 max_records_per_file: int | None = None) -> None:
     """Write a whole table (``overwrite`` or ``append``) to a path."""

@@ -19,6 +19,11 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def feed_text(path: str) -> str:
+    """A written feed: its files joined in the order of their names."""
+    return "".join(p.read_text() for p in sorted(Path(path).glob("part-*.txt")))
+
+
 def _norm(v):
     if v is None:
         return None

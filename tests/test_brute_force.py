@@ -11,6 +11,8 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
+from compare import feed_text
+
 from milepost.plans import projects as pr
 from milepost.plans import studies as st
 
@@ -85,10 +87,9 @@ def test_json_feed_round_trip(spark, data_root, scale, scratch):
     got = {r.project_code: json.loads(r.record) for r in records.collect()}
     assert got == want
     assert all(list(got[k]) == list(want[k]) for k in want)
-    shards = sorted(glob.glob(f"{scratch}/feed/part=*/*.txt"), key=lambda p: int(p.split("part=")[1].split("/")[0]))
-    docs = [json.load(open(s)) for s in shards]
-    assert all(d["Metadata"] == {"run_date": "30-Jun-2025", "run_date_time": "06/30/2025 08:05:09"} for d in docs)
-    feed = [r for d in docs for r in d["Projects"]]
+    doc = json.loads(feed_text(f"{scratch}/feed"))
+    assert doc["Metadata"] == {"run_date": "30-Jun-2025", "run_date_time": "06/30/2025 08:05:09"}
+    feed = doc["Projects"]
     assert [r["project_code"] for r in feed] == sorted(want)
     assert {r["project_code"]: r for r in feed} == want
 
@@ -107,8 +108,7 @@ def test_study_feed_round_trip(spark, data_root, scale, scratch):
         for v in doc.get("Issues", {}).values():
             assert all(x is not None and not (isinstance(x, float) and math.isnan(x))
                        for i in v["issues"] for x in i.values())
-    shards = glob.glob(f"{scratch}/studies/part=*/*.txt")
-    assert sum(len(json.load(open(s))["Study"]) for s in shards) == len(cohort)
+    assert len(json.loads(feed_text(f"{scratch}/studies"))["Study"]) == len(cohort)
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -55,14 +55,14 @@ def test_goal_tree_matches_brute_force(spark, data_root, scale):
 
 def test_goal_feed_round_trip(spark, data_root, scratch):
     import datetime as dt
-    import glob
     import json
 
+    from compare import feed_text
+
     tables = f"{data_root}/odd"
     tree = {r.project_code: r for r in kpi_goals.kpi_goal_tree(spark, tables).collect()}
     records = kpi_goals.kpi_goal_feed(spark, tables, target=f"{scratch}/goals", run_at=dt.datetime(2025, 7, 1))
-    docs = [json.load(open(f)) for f in glob.glob(f"{scratch}/goals/part=*/*.txt")]
-    feed = {d["project_code"]: d for doc in docs for d in doc["KPIGoals"]}
+    feed = {d["project_code"]: d for d in json.loads(feed_text(f"{scratch}/goals"))["KPIGoals"]}
     assert set(feed) == set(tree) == {r.project_code for r in records.collect()}
     for code, row in tree.items():
         doc = feed[code]

@@ -116,31 +116,32 @@ def test_read_zipped_json_latest_only(spark, scratch):
     assert [r.doc.a for r in latest] == [2]
 
 
-def test_json_feed_shards_follow_size_and_keep_order(spark, scratch):
+def test_feeds_of_any_number_of_files_are_one_document(spark, scratch):
     import datetime as dt
     import glob
     import json
+    import xml.etree.ElementTree as ET
 
+    from compare import feed_text
     from milepost.sources import feeds
 
     df = spark.createDataFrame([(f"K{i:03d}", i, "x" * (i % 7)) for i in range(200)] + [("K999", None, "nan")],
                                "k string, n int, t string")
-    records = feeds.json_records(df, "k")
-    assert feeds.shard_count(records, "record", shard_bytes=1000) > 3
-    path = feeds.write_json_feed(records, f"{scratch}/feed", "Items", dt.datetime(2025, 7, 1), "k", shard_bytes=1000)
-    shards = sorted(glob.glob(f"{path}/part=*"), key=lambda p: int(p.rsplit("=", 1)[1]))
-    assert len(shards) > 3
-    keys = []
-    for shard in shards:
-        for name in sorted(glob.glob(f"{shard}/*.txt")):
-            with open(name) as f:
-                for line in f:
-                    doc = json.loads(line)
-                    assert doc["Metadata"]["run_date"] == "01-Jul-2025"
-                    keys += [r["k"] for r in doc["Items"]]
-    assert keys == sorted([f"K{i:03d}" for i in range(200)] + ["K999"])
-    one = feeds.write_json_feed(records, f"{scratch}/whole", "Items", dt.datetime(2025, 7, 1), "k")
-    assert len(glob.glob(f"{one}/part=*")) == 1
+    run_at = dt.datetime(2025, 7, 1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files for few rows
+    try:
+        for rows in (df, df.limit(1), df.limit(0)):
+            path = feeds.write_json_feed(feeds.json_records(rows, "k"), f"{scratch}/feed", "Items", run_at, "k")
+            doc = json.loads(feed_text(path))
+            assert doc["Metadata"]["run_date"] == "01-Jul-2025"
+            assert [r["k"] for r in doc["Items"]] == sorted(r.k for r in rows.collect())
+        feeds.write_json_feed(feeds.json_records(df, "k"), path, "Items", run_at, "k")
+        assert len(glob.glob(f"{path}/part-*.txt")) > 4
+        cells = feeds.xml_cells(df, "k", ["k", "n"])
+        root = ET.fromstring(feed_text(feeds.write_xml_feed(cells, f"{scratch}/xml", "k", run_at)))
+        assert [v.text for v in root.iter("Value")] == sorted(r.k for r in df.collect()) + [str(i) for i in range(200)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_json_records_splice_map_fields_to_top_level(spark):
@@ -153,5 +154,5 @@ def test_json_records_splice_map_fields_to_top_level(spark):
          ("e", " ", {"name": 9})],
         "k string, name string, m map<string, int>")
     got = {r.k: json.loads(r.record) for r in feeds.json_records(df, "k", splice="m").collect()}
-    assert got == {"a": {"k": "a", "name": "x", "CS": 1, "FIH": None}, "b": {"k": "b"}, "c": {"k": "c", "name": "z"},
+    assert got == {"a": {"k": "a", "name": "x", "CS": 1}, "b": {"k": "b"}, "c": {"k": "c", "name": "z"},
                    "d": {"k": "d"}, "e": {"k": "e"}}
