@@ -3,7 +3,7 @@
 A substring's *name* is a 64-bit polynomial hash, so equal substrings have
 equal names wherever they start and names of any length cost the same after
 one pass over the text. Working memory is about 50 bytes per text byte of the
-piece at hand; callers hand over pieces of a few megabytes (or one document,
+piece at hand; callers hand over pieces of half a megabyte (or one document,
 if that is longer).
 """
 
@@ -61,7 +61,7 @@ class Names:
         return (self._sums[length:] - self._sums[:-length]) * self._down[:len(self._sums) - length]
 
 
-def pieces(column: pa.Array, limit: int = 2_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def pieces(column: pa.Array, limit: int = 500_000) -> Iterator[tuple[int, list[bytes]]]:
     """The texts of a column (null: empty) as UTF-8, in runs of about ``limit`` bytes, with each run's first row."""
     first, held, size = 0, [], 0
     for i, value in enumerate(column.cast(pa.large_binary())):
