@@ -16,7 +16,6 @@ longer cores, down to single starts.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
