@@ -24,13 +24,3 @@ def blank(c) -> Column:
 def present(c) -> Column:
     """True when a value is neither null nor blank text."""
     return ~blank(col(c).cast("string"))
-
-
-def not_equal(c, value) -> Column:
-    """``c != value`` where a null ``c`` counts as different (pandas semantics)."""
-    return ~col(c).eqNullSafe(F.lit(value))
-
-
-def not_in(c, values) -> Column:
-    """``c not in values`` where a null ``c`` counts as not in the list."""
-    return ~F.coalesce(col(c).isin(list(values)), F.lit(False))

@@ -102,19 +102,6 @@ def parse_date(text) -> Column:
                   parse_timestamp(c, ("yyyy-MM-dd", "MM/dd/yyyy")).cast("date"))
 
 
-def parse_timestamps(df, columns: list[str], formats=DEFAULT_TIMESTAMP_FORMATS,
-                     errors: str = "coerce"):
-    """Parse text columns to timestamps; ``errors='raise'`` fails on bad text."""
-    out = df.withColumns({c: parse_timestamp(c, formats) for c in columns})
-    if errors == "raise":
-        bad = df.select(*[F.count_if(F.col(c).isNotNull() & parse_timestamp(c, formats).isNull())
-                          .alias(c) for c in columns]).first()
-        failed = [c for c in columns if bad[c]]
-        if failed:
-            raise ValueError(f"unparsable timestamps in {failed}")
-    return out
-
-
 def normalize_timestamp(ts, mode: str) -> Column:
     """Floor to the day, floor and add 10 hours, keep the date, or keep the year."""
     c = col(ts)

@@ -212,17 +212,6 @@ def new_rows(df: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(known.select(*keys).distinct(), on=keys, how="left_anti")
 
 
-def semi_join_any(df: DataFrame, wanted: DataFrame, columns: list[str], wanted_col: str) -> DataFrame:
-    """Keep rows where any of ``columns`` is a wanted code; each row at most once."""
-    codes = wanted.select(F.col(wanted_col).alias("_code")).where(F.col("_code").isNotNull()).distinct()
-    out = df
-    for i, c in enumerate(columns):
-        marks = codes.select(F.col("_code").alias(f"_m{i}_code"), F.lit(True).alias(f"_m{i}"))
-        out = out.join(marks, on=out[c] == marks[f"_m{i}_code"], how="left").drop(f"_m{i}_code")
-    hit = reduce(lambda x, y: x | y, [F.coalesce(F.col(f"_m{i}"), F.lit(False)) for i in range(len(columns))])
-    return out.where(hit)
-
-
 def flag_exists(df: DataFrame, other: DataFrame, key: str, out: str, other_key: str | None = None,
                 yes: str = "Y", no: str = "N") -> DataFrame:
     """``out`` is ``yes`` when ``other`` has at least one row with the row's key."""
@@ -272,21 +261,6 @@ def truncate_projection(df: DataFrame, keys: list[str], date: str, curve: str, e
     return j.where(keep).drop("_plan_end")
 
 
-def resolve_keys(df: DataFrame, dimensions: dict[str, tuple[DataFrame, str, str]], unknown: int = 0) -> DataFrame:
-    """Add an id column per GUID column from its dimension; misses get ``unknown``.
-
-    ``dimensions`` maps a GUID column to (dimension table, its guid column, its
-    id column); the output id column is named by replacing ``_guid`` with ``_id``.
-    """
-    out = df
-    for gcol, (dim, dguid, did) in dimensions.items():
-        idcol = gcol.replace("_guid", "_id")
-        d = dim.select(F.col(dguid).alias("_g"), F.col(did).alias("_i"))
-        out = out.join(d, on=out[gcol] == d["_g"], how="left") \
-            .withColumn(idcol, F.coalesce(F.col("_i"), F.lit(unknown)).cast("long")).drop("_g", "_i")
-    return out
-
-
 def asof_snapshot_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str, right_ts: str,
                        how: str = "inner") -> DataFrame:
     """Attach every right row of the nearest snapshot time to each left row.

@@ -77,23 +77,27 @@ def first_record(df: DataFrame, keys: list[str], columns: list[str], order: list
     return picked.withColumn(out, F.when(present, F.col(out)))
 
 
-def _integerize(dtype: T.DataType, c: Column, text: bool) -> Column:
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return F.when(c == F.floor(c), c.cast("long").cast("string")).otherwise(c.cast("string")) \
-            if text else F.when(c == F.floor(c), c.cast("long"))
+def _integerize(dtype: T.DataType, c: Column, path: str, text: set[str]) -> Column:
+    if isinstance(dtype, (T.FloatType, T.DoubleType)) or isinstance(dtype, T.StringType) and path in text:
+        return c.try_cast("long")
     if isinstance(dtype, T.StructType):
-        return F.when(c.isNotNull(), F.struct(*[_integerize(f.dataType, c[f.name], text).alias(f.name)
+        return F.when(c.isNotNull(), F.struct(*[_integerize(f.dataType, c[f.name], f"{path}.{f.name}", text).alias(f.name)
                                                 for f in dtype.fields]))
     if isinstance(dtype, T.ArrayType):
-        return F.transform(c, lambda e: _integerize(dtype.elementType, e, text))
+        return F.transform(c, lambda e: _integerize(dtype.elementType, e, path, text))
+    if isinstance(dtype, T.MapType):
+        return F.transform_values(c, lambda _, v: _integerize(dtype.valueType, v, path, text))
     return c
 
 
-def integerize_nested(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Whole-valued floats become integers at every depth of the named columns
-    (others keep their value as text so one type holds both)."""
-    chosen = columns or df.columns
-    return df.select(*[_integerize(f.dataType, F.col(f.name), True).alias(f.name) if f.name in chosen
+def integerize_nested(df: DataFrame, columns: list[str] | None = None, text: list[str] | None = None) -> DataFrame:
+    """Numbers with decimals become integers, cut toward zero, at every depth of the named columns.
+
+    ``text`` lists the paths (``column.field``) of texts that hold integers and
+    become such too; what is no number there becomes null.
+    """
+    chosen, paths = columns or df.columns, set(text or [])
+    return df.select(*[_integerize(f.dataType, F.col(f.name), f.name, paths).alias(f.name) if f.name in chosen
                        else F.col(f.name) for f in df.schema.fields])
 
 

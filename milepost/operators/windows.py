@@ -191,18 +191,3 @@ def backfill(df: DataFrame, keys: list[str], order: list[str], columns: list[str
     w = (Window.partitionBy(*keys).orderBy(*sort_exprs(reversed_order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in columns})
-
-
-def assign_ids(new: DataFrame, order: list[str], id_col: str = "id",
-               existing: DataFrame | None = None, seed: int = 1) -> DataFrame:
-    """Consecutive ids for ``new`` rows in ``order``, after ``existing``'s max.
-
-    Ids start at ``max(existing id) + 1``, or at ``seed`` when nothing exists.
-    """
-    start = seed - 1
-    if existing is not None:
-        top = existing.agg(F.max(id_col)).first()[0]  # one scalar
-        if top is not None:
-            start = int(top)
-    numbered = number_rows(new, [], order, name="_seq")
-    return numbered.withColumn(id_col, (F.lit(start).cast("long") + F.col("_seq"))).drop("_seq")

@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.common import folded
-from milepost.functions.dates import cycle_months, fractional_months
+from milepost.functions.dates import cycle_months
 from milepost.operators import joins, reshape, sets, windows
 from milepost.sources import writers
 from milepost.session import saved, scratch_path

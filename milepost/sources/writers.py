@@ -4,7 +4,6 @@ and delimited extracts."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -6,7 +6,6 @@ import io
 import os
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators import nested, windows
@@ -58,7 +57,10 @@ def test_integerize_and_flatten(spark):
     df = spark.createDataFrame([(1, [(1.0, "x"), (2.5, "y")]), (2, [])],
                                "id int, kids array<struct<v:double,t:string>>")
     ints = nested.integerize_nested(df, ["kids"]).collect()
-    assert [(k.v, k.t) for k in ints[0].kids] == [("1", "x"), ("2.5", "y")]
+    assert [(k.v, k.t) for k in ints[0].kids] == [(1, "x"), (2, "y")]
+    deep = spark.createDataFrame([({"a": -1.5}, ("007", "8")), (None, ("x", None))], "m map<string,double>, s struct<n:string,t:string>")
+    got = nested.integerize_nested(deep, text=["s.n"]).collect()
+    assert [(r.m, tuple(r.s)) for r in got] == [({"a": -1}, (7, "8")), (None, (None, None))]
     flat = nested.flatten_children(df, ["id"], "kids").orderBy("id", "position").collect()
     assert [(r.id, r.position, r.child_v) for r in flat] == [(1, 0, 1.0), (1, 1, 2.5), (2, None, None)]
 
