@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from milepost.functions.dates import date_encodings as encodings
 from milepost.operators import joins, rules, sets
+from milepost.operators.nested import group_extremes
 from milepost.session import saved, scratch_path
 from milepost.sources import feeds, writers
 from milepost.tables import load
@@ -148,6 +149,19 @@ def date_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projects.select("project_code", *encodings(F.col("fih"), "date"))
 
 
+def project_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project, the span of its plan and how many studies, positions and baselines it has.
+
+    Each table is summarised to a row per project before they are joined.
+    """
+    span = group_extremes(load(spark, tables_dir, "milestones"), ["project_code"], "plan_finish")
+    counts = {"studies": "study_number", "positions": "position_row", "baselines": "row_id"}
+    held = [load(spark, tables_dir, table, ["project_code", key]).distinct().groupBy("project_code")
+            .agg(F.count(F.lit(1)).alias(table)) for table, key in counts.items()]
+    projects = load(spark, tables_dir, "projects", ["project_code"])
+    return joins.join_all([projects, span, *held], ["project_code"], "left").fillna(0, list(counts))
+
+
 # --- Project feeds ----------------------------------------------------------
 
 FEED_COLUMNS = ["project_code", "status", "stage", "modality", "fih"]
@@ -301,3 +315,13 @@ def write_category_extracts(projects: DataFrame, target: str, by: str = "busines
 
 def write_delimited_extracts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return write_category_extracts(load(spark, tables_dir, "projects"), target or scratch_path(spark, "extracts"))
+
+PROJECT_OVERVIEW_SQL = """
+SELECT p.project_code,
+       (SELECT min(plan_finish) FROM milestones m WHERE m.project_code = p.project_code) AT TIME ZONE 'UTC',
+       (SELECT max(plan_finish) FROM milestones m WHERE m.project_code = p.project_code) AT TIME ZONE 'UTC',
+       (SELECT count(DISTINCT study_number) FROM studies s WHERE s.project_code = p.project_code),
+       (SELECT count(DISTINCT position_row) FROM positions o WHERE o.project_code = p.project_code),
+       (SELECT count(DISTINCT row_id) FROM baselines b WHERE b.project_code = p.project_code)
+FROM projects p
+"""
