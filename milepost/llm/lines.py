@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from milepost.session import saved
 from milepost.tables import load
 
-MIN_WORDS = 5
 _BLANK = r"[\x20\x09-\x0D]+"
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """For every document the text that stays, and where the lines that go stood in it.
 
     Lines are compared after lower-casing and with white space narrowed to
-    single spaces. Of equal lines of at least ``min_words`` words, the one in
-    the document with the smallest ``(doc_id, text hash)``, first in it, stays.
+    single spaces. Of equal lines, the one in the document with the smallest
+    ``(doc_id, text hash)``, first in it, stays. That holds for lines of any
+    length, with or without spaces between the words; blank lines all stay.
     ``removed`` holds the other lines' ``start`` and ``end`` in characters of
     the original text, without the line feed, which goes with the line.
 
@@ -31,8 +31,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     lines = docs.select("doc_id", key.alias("key"), F.posexplode(split).alias("line", "said"))
     plain = F.trim(F.regexp_replace(F.lower("said"), _BLANK, " "))
-    long = lines.withColumn("plain", plain).where(F.size(F.split("plain", " ")) >= min_words)
-    digests = saved(long.select(place.alias("place"), F.xxhash64("plain").alias("digest"), F.crc32(F.encode("plain", "utf-8")).alias("check")), "lines")
+    said = lines.withColumn("plain", plain).where("plain <> ''")
+    digests = saved(said.select(place.alias("place"), F.xxhash64("plain").alias("digest"), F.crc32(F.encode("plain", "utf-8")).alias("check")), "lines")
     first = digests.groupBy("digest", "check").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
     gone = (digests.join(first, ["digest", "check"]).where("place <> first").select("place.id", "place.key", "place.line").distinct()
             .groupBy("id", "key").agg(F.collect_set("line").alias("lines")))

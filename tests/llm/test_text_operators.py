@@ -183,6 +183,15 @@ def test_earliest_of_equal_lines_stays(spark):
         (2, "A line of five words\nown words are here alone"), (1, "a  line of FIVE words\nshort\nshort"),
         (3, "short\na line of five words\na line of five words"), (4, None), (5, "")], "doc_id long, text string")
     got = {r.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in lines.repeated_lines(docs).collect()}
-    assert got == {1: ("a  line of FIVE words\nshort\nshort", []), 2: ("own words are here alone", [(0, 20)]),
-                   3: ("short", [(6, 26), (27, 47)]), 4: ("", []), 5: ("", [])}
+    assert got == {1: ("a  line of FIVE words\nshort", [(28, 33)]), 2: ("own words are here alone", [(0, 20)]),
+                   3: ("", [(0, 5), (6, 26), (27, 47)]), 4: ("", []), 5: ("", [])}
     assert lines.repeated_lines(documents(spark)).count() == documents(spark).count()
+
+
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    # Made-up pages that share a footer and a paragraph written without spaces.
+    paragraph = "同じ段落が空白なしで書かれている。" * 5
+    docs = spark.createDataFrame([(1, f"one\n\n{paragraph}\nAll rights reserved."), (2, f"two\n\n{paragraph}\n \nall rights  reserved.")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.repeated_lines(docs).collect()}
+    assert got == {1: f"one\n\n{paragraph}\nAll rights reserved.", 2: "two\n\n "}
