@@ -18,10 +18,13 @@ from milepost.llm.strings import IS_SPACE, Names, joined, mix, pieces, words
 from milepost.tables import load
 
 # For texts of at least so many bytes: the least and the greatest size after
-# compression, as a share of the size before.
-WHOLE_LIMITS = ((0, 0.0, 9.9), (300, 0.44, 0.85), (1000, 0.41, 0.75), (4000, 0.395, 0.65), (16000, 0.39, 0.6))
+# compression, as a share of the size before. Manuals, licences and messages in
+# 18 languages mostly lie between 0.25 and 0.5 from 4,000 bytes on, the long ones
+# and those in scripts of three bytes a letter lowest; filled-in templates and
+# repeated passages lie below 0.2.
+WHOLE_LIMITS = ((0, 0.0, 9.9), (300, 0.28, 0.85), (1000, 0.22, 0.75), (4000, 0.2, 0.65), (16000, 0.18, 0.6))
 CHUNK_BYTES = 4096
-CHUNK_LIMITS = (0.38, 0.7)
+CHUNK_LIMITS = (0.2, 0.7)
 # Share of a text's whole chunks that may lie outside the limits.
 ODD_CHUNKS = 0.25
 MIN_WORDS = 50

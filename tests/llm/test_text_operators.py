@@ -69,6 +69,22 @@ def test_compression_bands_reject_repetition_and_noise():
     assert quality.judge([varied.encode()])["ratio"][0] > 0.5
 
 
+def test_compression_bands_keep_long_prose_and_reject_templates():
+    from pydoc_data.topics import topics  # the Python manual
+
+    manual = [t.encode() for t in topics.values() if len(t) >= 4000]
+    found = quality.judge(manual)
+    assert len(manual) > 20 and (found["kept"] == ~found["base_failed"]).all() and found["kept"].sum() > 20
+    packer = quality.zstandard.ZstdCompressor(level=1)
+    whole = b"\n".join(manual)
+    assert len(whole) > 1 << 18 and quality.in_bands(whole, packer)[2]
+    # Made-up price lists: few of their words repeat in a row of three.
+    prices = "".join(f"Room {i * 7919 % 997} costs {i * 104729 % 9973} today.\n" for i in range(1500)).encode()
+    lists = quality.judge([prices[:n] for n in (1500, 5000, 30000)])
+    assert not lists["base_failed"].any() and not lists["kept"].any()
+    assert not quality.in_bands(manual[0][:900] * 40, packer)[2]
+
+
 @pytest.mark.parametrize("leaf", [16, 2048])
 def test_encoding_equals_encoding_at_once(spark, leaf):
     plain = encoding.TreeEncoder(os.path.join(os.environ["TOKENIZER_DIR"], encoding.VOCABULARY)).tokenizer
