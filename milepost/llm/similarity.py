@@ -135,7 +135,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     ``n_links`` the number of documents linked directly. Null texts and those
     without words have no shingles and link with nothing; a null ``doc_id`` is
     never a smallest id unless a component has no other. Other columns are
-    ignored.
+    ignored. As ids may be null or repeated, ``class`` tells components apart;
+    it is null for texts without words. ``text_key`` is the text's hash.
 
     Equal sets are one set throughout, so thousands of copies cost no more
     than one. A large family is searched in pairs of blocks, each a task of
@@ -169,13 +170,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     smallest = (held.join(classes, F.col("set_id") == F.col("of")).groupBy(F.col("class").alias("in")).agg(F.min("doc_id").alias("smallest")))
     return (held.join(classes.join(smallest, F.col("class") == F.col("in")), F.col("set_id") == F.col("of"), "left")
             .select("doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_key"))
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "class", "text_key"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each component the row with the smallest id stays, with all columns."""
     found = link_documents(docs)
-    first = (found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("pick"))
+    first = (found.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("pick"))
              .select(F.col("pick.doc_id").alias("_id"), F.col("pick.text_key").alias("_key")))
     alone = found.where("n_shingles = 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
@@ -185,4 +186,4 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return link_documents(load(spark, tables_dir, "documents")).drop("text_key")
+    return link_documents(load(spark, tables_dir, "documents")).drop("class", "text_key")

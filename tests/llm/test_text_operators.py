@@ -194,6 +194,12 @@ def test_one_document_of_each_group_stays(spark):
     assert texts[None] == 1 and texts[""] == 1 and texts[prose(7, 60)] == 1
 
 
+def test_unrelated_documents_stay_whatever_their_ids(spark):
+    texts = [(None, prose(1, 80)), (None, prose(2, 80)), (5, prose(3, 80)), (5, prose(4, 80)), (5, prose(4, 80)), (None, prose(4, 80)), (6, prose(3, 80) + " end")]
+    kept = similarity.one_of_each(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(texts[:4])
+
+
 def test_earliest_of_equal_lines_stays(spark):
     docs = spark.createDataFrame([
         (2, "A line of five words\nown words are here alone"), (1, "a  line of FIVE words\nshort\nshort"),
