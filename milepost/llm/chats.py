@@ -34,13 +34,18 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     rows stay repeated. A null role is the participant ``unknown``, a null text
     is empty, rows with null ``conv_id`` form one dialogue. A dialogue of
     context turns alone has no view. Turns numbered past ``turns_per_part``
-    continue in the next ``part``, so a long dialogue becomes several rows of
-    bounded length, each of which has every participant's view.
+    continue in the next ``part``, so a long dialogue becomes several rows, each
+    of which has every participant's view. A part begins with the context turns
+    of all earlier parts, so that what was laid down there still stands before
+    the words to learn; ``n_turns`` counts them too.
     """
     role = F.coalesce(F.col("role"), F.lit("unknown"))
     rows = turns.select("conv_id", F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part"),
                         F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
+    context = rows.where(F.col("said.role").isin(*CONTEXT_ROLES)).select(F.col("conv_id").alias("of"), F.col("part").alias("spoken"), "said")
+    repeated = (rows.select("conv_id", "part").distinct().join(context, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") > F.col("spoken")))
+                .select("conv_id", "part", "said"))
+    parts = rows.union(repeated).groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
     who = rows.where(~F.col("said.role").isin(*CONTEXT_ROLES)).select(F.col("conv_id").alias("of"), F.col("said.role").alias("speaker")).distinct()
     views = parts.join(who, F.col("conv_id").eqNullSafe(F.col("of")))
 

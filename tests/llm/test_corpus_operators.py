@@ -103,6 +103,19 @@ def test_every_participant_gets_a_view(spark):
     assert [b.text[s.start:s.end] for s in b.learned] == ["<|im_end|>"] and "user name=ann\nbye" in b.text
 
 
+def test_every_part_of_a_long_dialogue_begins_with_its_context(spark):
+    # A made-up dialogue.
+    turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "a"), (1, 4, "bob", "b"), (1, 5, "system", "be brief"), (1, 6, "ann", "c"), (1, 9, "ann", "d")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {r.part: r for r in chats.rotate_perspectives(table, 4).where("speaker = 'ann'").collect()}
+    said = {part: re.findall(r"<\|im_start\|>(.*)\n(.*)<\|im_end\|>\n", r.text) for part, r in got.items()}
+    kind, brief = ("system", "be kind"), ("system", "be brief")
+    assert said == {0: [kind, ("assistant", "a")], 1: [kind, ("user name=bob", "b"), brief, ("assistant", "c")], 2: [kind, brief, ("assistant", "d")]}
+    assert {part: [r.text[s.start:s.end] for s in r.learned] for part, r in got.items()} == {
+        0: ["a<|im_end|>"], 1: ["c<|im_end|>"], 2: ["d<|im_end|>"]}
+    assert {part: r.n_turns for part, r in got.items()} == {0: 2, 1: 4, 2: 3}
+
+
 def test_views_need_no_python(spark):
     table = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     plan = chats.rotate_perspectives(table)._jdf.queryExecution().toString()
