@@ -50,14 +50,15 @@ def _overlap(start: Column, end: Column, limit: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, seed: int = 7, block: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
-    """How many words the mix takes of every document, and to which shard of the mix it first goes.
+    """How many words the mix takes of every document, and to which shards of the mix they go.
 
     The documents of a source are put in a seeded order and their words cut
     into blocks. The mix takes the first blocks of that order, as many as the
     source was given, beginning again when all are taken: nearly every
     document is taken whole, once or twice, or not at all. The shards get equal
     integer quotas of each source's blocks. ``first_pass`` and ``second_pass``
-    are the words taken from the document's start each time.
+    are the words taken from the document's start each time, and ``shard`` and
+    ``second_shard`` where they go, null if nothing is taken.
 
     Null and empty texts have size 0 and nothing is taken. Repeated rows count
     as documents of their own. Columns other than ``doc_id``, ``text`` and
@@ -84,9 +85,14 @@ def mix_sources(docs: DataFrame, seed: int = 7, block: int = BLOCK_WORDS, shards
         "blocks": given,
         "first_pass": _overlap(F.col("start"), F.col("end"), given * block),
         "second_pass": _overlap(F.col("start"), F.col("end"), (given - held) * block)})
-    shard = F.floor(F.floor(F.col("start") / block) * shards / F.greatest("blocks", F.lit(1))).cast("int")
+    number = F.floor(F.col("start") / block)
+
+    def shard(taking: str, number: Column) -> Column:
+        return F.when(F.col(taking) > 0, F.floor(number * shards / F.col("blocks")).cast("int"))
+
     return taken.select("doc_id", "size", "source_size", "target", (F.col("first_pass") + F.col("second_pass")).alias("taken"),
-                        "source", "first_pass", "second_pass", F.when(F.col("first_pass") > 0, shard).alias("shard"), "drawn")
+                        "source", "first_pass", "second_pass", shard("first_pass", number).alias("shard"),
+                        shard("second_pass", number + held).alias("second_shard"), "drawn")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -112,4 +118,4 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken of every document when the sources are mixed to their weights."""
     return (mix_sources(load(spark, tables_dir, "documents"))
-            .select("doc_id", "size", "source_size", "target", "taken", "source", "shard"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "second_shard"))

@@ -78,6 +78,17 @@ def test_mix_meets_targets(spark):
     assert Counter((r.doc_id, r.size, r.taken) for r in rows) == Counter((r.doc_id, r.size, r.taken) for r in again)
 
 
+def test_shards_get_equal_quotas_of_sources_taken_twice(spark):
+    docs = spark.createDataFrame([(i, prose(i, 32), "a" if i < 100 else "b") for i in range(1000)], "doc_id long, text string, source string")
+    held = defaultdict(int)
+    for r in mixing.mix_sources(docs).where("source = 'a'").collect():
+        assert (r.first_pass, r.second_pass) == (32, 32)
+        held[r.shard] += r.first_pass
+        held[r.second_shard] += r.second_pass
+    assert sorted(held) == list(range(mixing.SHARDS))
+    assert all(abs(n - 6400 / mixing.SHARDS) <= 64 for n in held.values())
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     docs = documents(spark, [prose(i, 20 + i) for i in range(60)])
     mixed = mixing.mixed_documents(docs)
