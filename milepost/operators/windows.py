@@ -3,8 +3,8 @@
 Group-wise work is written so that no group has to fit in one task: a first
 row per key is a partial ``min_by`` aggregation (combined map-side), values
 from an anchor row are joined back (adaptive execution splits a skewed join
-partition), and row numbers are counted within buckets of the order and then
-shifted by the sizes of the buckets before.
+partition), and row numbers are counted within pieces of the order and then
+shifted by the sizes of the pieces before.
 Other plain windows run only over inputs already reduced to a bounded number
 of rows per key.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.dates import fractional_months
 from milepost.operators.ordering import sort_exprs, sort_key
+from milepost.session import saved
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -33,35 +34,33 @@ def rows_at_minimum(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     return df.join(mins, on=cond, how="left_semi")
 
 
-def _order_bucket(df: DataFrame, name: str) -> Column:
-    """A coarser value that never reverses the order of a column: the day, a thousand numbers, the first letters."""
-    kind = df.schema[name].dataType.typeName()
-    if kind in ("timestamp", "timestamp_ntz"):
-        return F.to_date(name)
-    if kind in ("byte", "short", "integer", "long"):
-        return F.floor(F.col(name) / 1000)
-    return F.substring(name, 1, 3) if kind == "string" else F.col(name)
+def in_pieces(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The rows cut into pieces of even size by a sample of their order, with the number of each one's ``_piece``.
+
+    Each piece holds the rows between two places of the whole order, whatever
+    the values are. They are written once, as a second sample would cut them elsewhere.
+    """
+    ranged = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *sort_exprs(order))
+    return saved(ranged.withColumn("_piece", F.spark_partition_id()), "pieces")
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "rn") -> DataFrame:
     """Add a 1-based row number per key group in ``order`` (which must be total).
 
-    Rows are numbered within buckets of the first order column, and the sizes
-    of the group's earlier buckets are added, so a group that holds much of the
-    table is numbered by many tasks. With no keys the whole table is one group.
+    Rows are numbered within pieces of the table, and the sizes of the group's
+    earlier pieces are added, so a group that holds much of the table is
+    numbered by many tasks. With no keys the whole table is one group.
     """
-    first = order[0].removeprefix("-")
-    bucket = order[0].replace(first, "_bucket")
-    rows = df.withColumn("_bucket", _order_bucket(df, first))
-    within = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*sort_exprs(order)))
-    held = [*keys, "_bucket"]
-    sizes = rows.groupBy(*held).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*keys).orderBy(*sort_exprs([bucket])).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*[F.col(k).alias("_of_" + k) for k in held],
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    same = [F.col(k).eqNullSafe(F.col("_of_" + k)) for k in held]
-    return (rows.withColumn("_within", within).join(offsets, on=same)
-            .select(*df.columns, (F.col("_offset") + F.col("_within")).cast("long").alias(name)))
+    rows = in_pieces(df, keys, order)
+    held = [*keys, "_piece"]
+    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a piece can have begun in an earlier one, so there are fewer offsets than pieces.
+    offsets = (rows.groupBy(*held).agg(F.count(F.lit(1)).alias("_size")).withColumn("_offset", F.sum("_size").over(before))
+               .where("_offset > 0").select(*[F.col(c).alias("_of_" + c) for c in held], "_offset"))
+    same = [F.col(c).eqNullSafe(F.col("_of_" + c)) for c in held]
+    within = F.row_number().over(Window.partitionBy(*held).orderBy(*sort_exprs(order)))
+    return (rows.withColumn("_within", within).join(F.broadcast(offsets), on=same, how="left")
+            .select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_within")).cast("long").alias(name)))
 
 
 def number_repeats(df: DataFrame, keys: list[str], label: str, order: list[str],
@@ -156,20 +155,26 @@ def anchor_measures(df: DataFrame, keys: list[str], event: str, date: str,
     return _drop_anchor_columns(out, spec)
 
 
+def with_previous(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Each row with ``_p_<column>``, the values on the row before it within its key, or null on the first.
+
+    The previous row is found by joining row numbers, which keeps a large group
+    spread over many tasks.
+    """
+    numbered = number_rows(df, keys, order, name="_rn")
+    prev = numbered.select(*[F.col(k).alias("_pk_" + k) for k in keys], (F.col("_rn") + 1).alias("_prn"),
+                           *[F.col(c).alias("_p_" + c) for c in columns])
+    cond = [F.col(k).eqNullSafe(F.col("_pk_" + k)) for k in keys] + [F.col("_rn") == F.col("_prn")]
+    return numbered.join(prev, on=cond, how="left").select(*df.columns, *["_p_" + c for c in columns])
+
+
 def change_from_previous(df: DataFrame, keys: list[str], order: list[str],
                          columns: dict[str, str]) -> DataFrame:
     """``out = value - previous row's value`` within a key in ``order``.
 
-    Date columns give fractional months (days / 30.42), numbers a plain
-    difference. The previous row is found by joining row numbers, which keeps
-    a large group spread over many tasks.
+    Date columns give fractional months (days / 30.42), numbers a plain difference.
     """
-    numbered = number_rows(df, keys, order, name="_rn")
     srcs = list(dict.fromkeys(columns.values()))
-    prev = numbered.select(*[F.col(k).alias("_pk_" + k) for k in keys], (F.col("_rn") + 1).alias("_prn"),
-                           *[F.col(c).alias("_p_" + c) for c in srcs])
-    cond = [F.col(k).eqNullSafe(F.col("_pk_" + k)) for k in keys] + [F.col("_rn") == F.col("_prn")]
-    joined = numbered.join(prev, on=cond, how="left").select(*df.columns, *["_p_" + c for c in srcs])
 
     def diff(src: str) -> Column:
         kind = df.schema[src].dataType.typeName()
@@ -177,7 +182,7 @@ def change_from_previous(df: DataFrame, keys: list[str], order: list[str],
             return fractional_months(F.col(src), F.col("_p_" + src))
         return F.col(src) - F.col("_p_" + src)
 
-    return joined.withColumns({out: diff(src) for out, src in columns.items()}) \
+    return with_previous(df, keys, order, srcs).withColumns({out: diff(src) for out, src in columns.items()}) \
         .drop(*["_p_" + c for c in srcs])
 
 
