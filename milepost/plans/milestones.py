@@ -6,7 +6,7 @@ project and plan type (DX, XFN, 70D); a row may be repeated (same ``row_id``).
 A few projects own a large share of all rows, so every per-project result here
 is a grouped aggregation (combined map-side before the shuffle) or a join of
 rows against a table already reduced to one row per key. Row numbering is the
-range-partitioned ``number_rows``, which spreads one large group over many
+``number_rows`` over pieces of the order, which spreads one large group over many
 tasks. Arrays and maps per project are built only where the project's list is
 itself the output.
 """
@@ -353,18 +353,6 @@ def achievement_lists(achieved: DataFrame, out: str = "achievements") -> DataFra
         F.array_join(F.array_sort(F.collect_set("label")), ", ").alias(out))
 
 
-def new_achievements_since(achieved: DataFrame, previous: DataFrame, column: str = "achievements") -> DataFrame:
-    """Achievements missing from the previous run's comma-separated list.
-
-    ``previous`` has one row per project with the list as text; its items are
-    trimmed before comparing. One row per new (project, label).
-    """
-    known = (previous.select("project_code", F.explode(F.split(F.col(column), ",")).alias("label"))
-             .select("project_code", F.trim("label").alias("label"))
-             .where(F.col("label") != "").distinct())
-    return achieved.join(known, on=["project_code", "label"], how="left_anti")
-
-
 def ld_status(milestones: DataFrame, projects: DataFrame, year: int = ACHIEVEMENT_YEAR) -> DataFrame:
     """Lead-discovery rows of 70D plans after the LD rules, with this year's achievement.
 

@@ -1,6 +1,6 @@
 """Portfolio reports and documents built from the project master and the
 milestone plans: the portfolio master table (with new achievements against
-the previous run), the regulatory extract, and the portfolio, catalog and
+the stored runs), the regulatory extract, and the portfolio, catalog and
 alliance feeds.
 
 Each part is reduced to one row per project before the parts are joined on
@@ -21,6 +21,7 @@ from milepost.plans import milestones as ms
 from milepost.plans import projects as pj
 from milepost.session import saved, scratch_path
 from milepost.sources import feeds
+from milepost.sources.batches import BatchTable
 from milepost.tables import load
 
 AS_OF = ms.AS_OF
@@ -72,7 +73,7 @@ def achievement_rows(milestones: DataFrame, projects: DataFrame, as_of: dt.datet
     return listed.unionByName(ld.select("project_code", F.col("achievement").alias("label"))).distinct()
 
 
-def master(projects: DataFrame, milestones: DataFrame, as_of: dt.datetime) -> DataFrame:
+def master(projects: DataFrame, milestones: DataFrame, achieved: DataFrame, as_of: dt.datetime) -> DataFrame:
     base = projects.select(
         "project_code", "discovery_code", mapped(F.col("status"), STATUS_MAP, fold=True).alias("status"),
         mapped(F.col("stage"), STAGE_MAP).alias("stage"), "business_category", "modality", "program",
@@ -82,37 +83,83 @@ def master(projects: DataFrame, milestones: DataFrame, as_of: dt.datetime) -> Da
         "project_code", F.col("earliest_date").alias("earliest_submission"),
         F.col("earliest_type").alias("earliest_submission_type"),
         F.col("description").alias("earliest_submission_description"))
-    achieved = ms.achievement_lists(achievement_rows(milestones, projects, as_of))
     nxt = ms.next_last(milestones.where(F.col("milestone").isin(ms.PIVOT_NAMES)), ms.PIVOT_NAMES, as_of)
     out = flagged
-    for part in (plan_forecasts(milestones), earliest, achieved, nxt):
+    for part in (plan_forecasts(milestones), earliest, ms.achievement_lists(achieved), nxt):
         out = out.join(part, on="project_code", how="left")
     return out.drop("discovery_code")
 
 
-def new_achievements_between(projects: DataFrame, milestones: DataFrame, as_of: dt.datetime,
-                             previous_as_of: dt.datetime) -> DataFrame:
-    """Achievements of this run missing from the previous run's stored list."""
-    previous = ms.achievement_lists(achievement_rows(milestones, projects, previous_as_of))
-    return ms.new_achievements_since(achievement_rows(milestones, projects, as_of), previous)
+class AchievementRuns:
+    """The achievements that each run of a recurring job found, one stored batch for each run.
+
+    A run reads the earlier ones and then adds its own. One that fails stores
+    nothing, and repeating a run over unchanged data reports nothing new.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.stored = BatchTable(spark, path, "project_code string, label string, is_new boolean, run_at timestamp")
+
+    def add(self, found: DataFrame, run_at: dt.datetime) -> DataFrame:
+        """Store a run's ``(project_code, label)`` pairs; returns those that no earlier run found."""
+        run = self.stored.last() + 1
+        known = self.stored.read(before=run).where("is_new").select("project_code", "label", F.lit(False).alias("is_new"))
+        marked = found.join(known, ["project_code", "label"], "left")
+        self.stored.write(run, marked.select("project_code", "label", F.coalesce("is_new", F.lit(True)).alias("is_new"), F.lit(run_at).alias("run_at")))
+        return self.reported(run)
+
+    def found(self, run: int) -> DataFrame:
+        return self.stored.read(run, run + 1).select("project_code", "label")
+
+    def reported(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """``(project_code, label, run_at)`` of what was new in a run, or in all from ``first`` on."""
+        return self.stored.read(first, last).where("is_new").select("project_code", "label", "run_at")
+
+
+def _stored_runs(spark: SparkSession, projects: DataFrame, milestones: DataFrame, runs: str | None, previous_as_of: dt.datetime) -> AchievementRuns:
+    """The runs stored under ``runs``; without any, a run as of ``previous_as_of`` comes first."""
+    held = AchievementRuns(spark, runs or scratch_path(spark, "achievement_runs"))
+    if held.stored.last() < 0:
+        held.add(achievement_rows(milestones, projects, previous_as_of), previous_as_of)
+    return held
 
 
 def portfolio_master(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
-                     previous_as_of: dt.datetime = PREVIOUS_RUN) -> DataFrame:
-    """The master as of ``as_of`` with this run's new achievements beside the
-    stored list of the previous run."""
+                     previous_as_of: dt.datetime = PREVIOUS_RUN, runs: str | None = None) -> DataFrame:
+    """The master as of ``as_of``, with the achievements that no run stored under ``runs`` found before.
+
+    This run's achievements are stored there too.
+    """
     projects, milestones = load(spark, tables_dir, "projects"), load(spark, tables_dir, "milestones")
-    current = master(projects, milestones, as_of)
-    fresh = new_achievements_between(projects, milestones, as_of, previous_as_of)
-    new_lists = ms.achievement_lists(fresh, out="new_achievements")
-    return current.join(new_lists, on="project_code", how="left")
+    held = _stored_runs(spark, projects, milestones, runs, previous_as_of)
+    fresh = held.add(achievement_rows(milestones, projects, as_of), as_of)
+    current = master(projects, milestones, held.found(held.stored.last()), as_of)
+    return current.join(ms.achievement_lists(fresh, out="new_achievements"), on="project_code", how="left")
 
 
 def new_achievements(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
-                     previous_as_of: dt.datetime = PREVIOUS_RUN) -> DataFrame:
-    """One row per achievement of this run not in the previous run's list."""
+                     previous_as_of: dt.datetime = PREVIOUS_RUN, runs: str | None = None) -> DataFrame:
+    """One row per achievement of this run that no run stored under ``runs`` found before; this run is stored there too."""
     projects, milestones = load(spark, tables_dir, "projects"), load(spark, tables_dir, "milestones")
-    return new_achievements_between(projects, milestones, as_of, previous_as_of)
+    held = _stored_runs(spark, projects, milestones, runs, previous_as_of)
+    return held.add(achievement_rows(milestones, projects, as_of), as_of).select("project_code", "label")
+
+
+def achievement_runs(spark: SparkSession, tables_dir: str, runs: str | None = None, year: int = ms.ACHIEVEMENT_YEAR) -> DataFrame:
+    """What the monthly achievements job reported as new in each month of a year.
+
+    Every run sees the milestone rows changed before the end of its month, and
+    compares what it finds with the runs stored before it.
+    """
+    milestones, projects = load(spark, tables_dir, "milestones"), load(spark, tables_dir, "projects")
+    changed = milestones.where(F.col("milestone").isin(ms.ACHIEVEMENT_NAMES) & ms.achieved_in(year))
+    seen = saved(changed.select("project_code", "milestone", "descriptor", "plan_finish", "pct_complete", "updated_at"), "achieved-milestones")
+    held = AchievementRuns(spark, runs or scratch_path(spark, "achievement_runs"))
+    first = held.stored.last() + 1
+    for month in range(1, 13):
+        end = dt.datetime(year + month // 12, month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+        held.add(ms.achievements(seen.where(F.col("updated_at") < F.lit(end)), projects, year), dt.datetime(year, month, 1, tzinfo=dt.timezone.utc))
+    return held.reported(first).select("project_code", "label", F.to_date("run_at").alias("run_month"))
 
 
 # --- Regulatory extract -------------------------------------------------------
@@ -163,7 +210,7 @@ def next_approval(milestones: DataFrame, as_of: dt.datetime, lookback_days: int
 def portfolio_documents(projects: DataFrame, milestones: DataFrame, studies: DataFrame, baselines: DataFrame,
                         positions: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     named = ms.named_rows(milestones)
-    numbered = ms.numbered_labels(named)
+    numbered = saved(ms.numbered_labels(named), "numbered-milestones")
     mmap = ms.labelled_map(numbered)
     labels = ms.label_list(numbered.where(F.col("plan_finish").isNotNull()))
     nxt = ms.next_event(milestones, as_of).select("project_code", F.struct(
@@ -242,7 +289,7 @@ def alliance_documents(milestones: DataFrame, projects: DataFrame, codes: DataFr
     code is under contract."""
     under = pj.matched_by(projects, codes, "code").select("project_code", "matched_by")
     rows = ms.named_rows(milestones).join(under.select("project_code"), on="project_code", how="left_semi")
-    numbered = ms.numbered_labels(rows)
+    numbered = saved(ms.numbered_labels(rows), "numbered-milestones")
     return (under.join(projects.select("project_code", "discovery_code"), on="project_code", how="left")
             .join(ms.labelled_map(numbered), on="project_code", how="left")
             .join(ms.label_list(numbered.where(F.col("plan_finish").isNotNull())), on="project_code", how="left"))
@@ -263,6 +310,21 @@ def alliance_feed(spark: SparkSession, tables_dir: str, target: str | None = Non
 
 # --- Reference SQL (DuckDB) -----------------------------------------------
 
+# An achievement is new in the month in which the first row that shows it was last changed.
+ACHIEVEMENT_RUNS_SQL = """
+WITH achieved AS (
+  SELECT project_code, updated_at,
+    CASE WHEN descriptor IS NULL OR trim(descriptor) = '' THEN milestone || ' Achieved'
+         ELSE milestone || '(' || trim(descriptor) || ') Achieved' END AS label
+  FROM milestones
+  WHERE pct_complete = 100 AND year(plan_finish) = 2025
+    AND milestone IN (""" + ", ".join(f"'{n}'" for n in ms.ACHIEVEMENT_NAMES) + """)
+    AND project_code NOT IN (SELECT discovery_code FROM projects WHERE discovery_code IS NOT NULL)
+), firsts AS (SELECT project_code, label, min(updated_at) AS at_first FROM achieved GROUP BY ALL)
+SELECT project_code, label, CAST(greatest(date_trunc('month', at_first), TIMESTAMP '2025-01-01') AS DATE) AS run_month
+FROM firsts WHERE at_first < TIMESTAMP '2026-01-01'
+"""
+
 REGULATORY_EXTRACT_SQL = """
 WITH live AS (
   SELECT project_code, status, stage, business_category, modality FROM projects

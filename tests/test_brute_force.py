@@ -146,6 +146,28 @@ def test_new_achievements_against_lists(spark, data_root, scale):
     assert ms.ACHIEVEMENT_YEAR == pf.AS_OF.year
 
 
+def test_stored_runs_report_each_achievement_once(spark, data_root, scratch):
+    """A second run reports nothing new, and one that fails leaves no version behind."""
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from milepost.plans import portfolio as pf
+
+    tables = f"{data_root}/sf0.01"
+    first = pf.new_achievements(spark, tables, runs=scratch)
+    assert not first.isEmpty()
+    assert pf.new_achievements(spark, tables, runs=scratch).isEmpty()
+    assert pf.portfolio_master(spark, tables, runs=scratch).where("new_achievements is not null").isEmpty()
+    held = pf.AchievementRuns(spark, scratch)
+    last = held.stored.last()
+    more = spark.createDataFrame([("a", "x Achieved"), ("b", "y, z Achieved")], "project_code string, label string")  # made up
+    with pytest.raises(PySparkException):
+        held.add(more.withColumn("label", F.when(F.col("project_code") == "b", F.raise_error(F.lit("stop"))).otherwise(F.col("label"))), pf.AS_OF)
+    assert held.stored.last() == last
+    assert held.add(more, pf.AS_OF).count() == 2
+    assert held.add(more, pf.AS_OF).isEmpty()
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_portfolio_master_one_row_per_mapped_project(spark, data_root, scale):
     from milepost.plans import portfolio as pf
