@@ -1,9 +1,10 @@
 """Mixing sources to target weights with Sainte-Laguë apportionment.
 
-A source with target T claims blocks of B words with the quotients T/1, T/3,
-T/5, ... Giving blocks to the highest quotients first until all targets are
-spent is giving every source the blocks whose quotient is at least B, that is
-``round(T / B)`` of them; no list of single blocks has to be sorted for it.
+The mix has a fixed number of blocks of equal size. A source with target T
+claims them with the quotients T/1, T/3, T/5, ..., and the highest quotients get
+them. Most are certain beforehand, so only the last few claims of each source
+have to be ranked. Every shard gets an integer quota of each source's blocks,
+and a seeded order of the documents decides which words fill them.
 """
 
 from __future__ import annotations
@@ -45,6 +46,28 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, budge
     return rows.select("source", "source_size", F.when(F.col("stops"), ceiling).otherwise(shared * F.col("weight")).alias("target"))
 
 
+def apportioned(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """``targets`` with the ``blocks`` of each source, which add up to all targets in blocks, rounded.
+
+    At the mean size a source is due T / size blocks, rounded. The right size
+    moves all sources together by at most half a block each, so a source's last
+    claims, as many as its share of that and one more, decide. The windows see
+    about five rows for each source.
+    """
+    every = Window.partitionBy()
+    rows = targets.withColumns({"whole": F.sum("target").over(every), "sources": F.count(F.lit(1)).over(every)})
+    total = F.greatest(F.round(F.col("whole") / block), F.lit(0)).cast("long")
+    rows = rows.withColumn("total", total)
+    due = F.when(F.col("whole") > 0, F.col("target") / F.col("whole") * F.col("total")).otherwise(0)
+    open_claims = (F.ceil(due / F.greatest("total", F.lit(1)) * F.col("sources") / 2) + 1).cast("long")
+    rows = rows.withColumn("certain", F.greatest(F.round(due).cast("long") - open_claims, F.lit(0)))
+    claims = rows.withColumn("nth", F.explode(F.sequence(F.col("certain"), F.col("certain") + 2 * open_claims)))
+    rank = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("nth") + 1)).desc(), F.col("source").asc_nulls_last()))
+    left = F.col("total") - F.sum(F.when(F.col("nth") == F.col("certain"), F.col("certain"))).over(every)
+    won = claims.withColumn("won", (rank <= left) & (F.col("target") > 0))
+    return won.groupBy("source", "source_size", "target").agg((F.first("certain") + F.count(F.when(F.col("won"), 1))).alias("blocks"))
+
+
 def _overlap(start: Column, end: Column, limit: Column) -> Column:
     return F.greatest(F.least(end, limit) - start, F.lit(0))
 
@@ -70,19 +93,18 @@ def mix_sources(docs: DataFrame, seed: int = 7, block: int = BLOCK_WORDS, shards
     rows = saved(docs.select("doc_id", "source", size.alias("size"), drawn.alias("drawn")), "sizes").withColumn(
         "bucket", F.pmod(F.col("drawn"), F.lit(BUCKETS)))
     totals = saved(rows.groupBy("source", "bucket").agg(F.sum("size").alias("held")), "buckets")
-    targets = source_targets(totals.groupBy("source").agg(F.sum("held").alias("source_size")))
+    targets = apportioned(source_targets(totals.groupBy("source").agg(F.sum("held").alias("source_size"))), block)
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (totals.withColumn("offset", F.coalesce(F.sum("held").over(before), F.lit(0)))
                .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-               .select("of", F.col("bucket").alias("in"), "offset", "source_size", "target"))
+               .select("of", F.col("bucket").alias("in"), "offset", "source_size", "target", "blocks"))
     order = Window.partitionBy("source", "bucket").orderBy("drawn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = (rows.withColumn("end", F.sum("size").over(order))
               .join(buckets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in")))
               .withColumn("end", F.col("end") + F.col("offset")).withColumn("start", F.col("end") - F.col("size")))
-    given = F.round(F.col("target") / block).cast("long")
+    given = F.col("blocks")
     held = F.ceil(F.col("source_size") / block).cast("long")
     taken = placed.withColumns({
-        "blocks": given,
         "first_pass": _overlap(F.col("start"), F.col("end"), given * block),
         "second_pass": _overlap(F.col("start"), F.col("end"), (given - held) * block)})
     number = F.floor(F.col("start") / block)
@@ -102,17 +124,17 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     present, follows. Documents without words are in no source's blocks and go.
     """
     mix = mix_sources(docs, seed)
-    words = (mix.where("taken > 0").groupBy(F.col("drawn").alias("_drawn"), F.col("size").alias("_size"))
-             .agg(F.max("first_pass").alias("_first"), F.max("second_pass").alias("_second")))
-    passes = F.explode(F.filter(F.array("_first", "_second"), lambda n: n > 0))
-    rows = (docs.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text")).join(words, F.col("_key") == F.col("_drawn"))
-            .withColumn("_words", passes))
-    start = F.regexp_extract("text", r"^[\x20\x09-\x0D]*", 0)
-    cut = F.concat(start, F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), F.lit(1), F.col("_words").cast("int")), ""))
-    rows = rows.withColumn("text", F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text")))
+    words = mix.where("taken > 0").groupBy("drawn", "size").agg(F.max("first_pass").alias("first"), F.max("second_pass").alias("second"))
+    passes = F.explode(F.filter(F.array("first", "second"), lambda n: n > 0)).alias("words")
+    rows = (docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("of"), F.struct("*").alias("row")).join(words, F.col("of") == F.col("drawn"))
+            .select("row", "size", passes))
+    text = F.col("row")["text"]
+    start = F.regexp_extract(text, r"^[\x20\x09-\x0D]*", 0)
+    cut = F.concat(start, F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), F.lit(1), F.col("words").cast("int")), ""))
+    shorter = F.col("row").withField("text", cut)
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+        shorter = shorter.withField("n_chars", F.length(cut).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.when(F.col("words") < F.col("size"), shorter).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,14 +174,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each component the row with the smallest id stays, with all columns."""
+    """The documents without near copies: of each component the row with the smallest id stays, with all columns, whatever their names."""
     found = link_documents(docs)
     first = (found.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("pick"))
-             .select(F.col("pick.doc_id").alias("_id"), F.col("pick.text_key").alias("_key")))
-    alone = found.where("n_shingles = 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    kept = keyed.join(first.union(alone).distinct(), F.col("_text_key").eqNullSafe(F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+             .select(F.col("pick.doc_id").alias("id"), F.col("pick.text_key").alias("key")))
+    alone = found.where("n_shingles = 0").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    rows = docs.select(F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_key"), F.struct("*").alias("row"))
+    kept = rows.join(first.union(alone).distinct(), F.col("of_key").eqNullSafe(F.col("key")) & F.col("of_id").eqNullSafe(F.col("id")), "left_semi")
+    return kept.dropDuplicates(["of_id", "of_key"]).select("row.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

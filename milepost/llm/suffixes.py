@@ -12,6 +12,8 @@ neighbouring starts, and share a *core*, the bytes that all of them hold. While
 the core is unique the whole run is; when the run's complete reach is found
 again, all of it is repeated; otherwise the run is cut into shorter ones with
 longer cores, down to single starts.
+
+Either every repeated stretch counts, or all but the first of its kind.
 """
 
 from __future__ import annotations
@@ -28,9 +30,11 @@ from milepost.session import saved
 from milepost.tables import load
 
 LENGTH = 400
+# Fifty words of three letters: passages of that many words are found, common phrases are left alone.
+PASSAGE = 200
 _SEED_BYTES = 8  # hashed at each place to find the smallest in a window
 _GRIDS = (8, 1)  # widths of the runs after the first
-_RUNS = "text_key long, place int, first int, last int, half long, core long, reach long, n long"
+_RUNS = "age long, text_key long, place int, first int, last int, half long, core long, reach long, n long"
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,9 +70,9 @@ def _reach(names: Names, place: np.ndarray, first: np.ndarray, last: np.ndarray,
 def _first_ranks(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("text_key").to_numpy()
+            ages, keys = batch.column("age").to_numpy(), batch.column("text_key").to_numpy()
             for at, texts in pieces(batch.column("text")):
-                found = [(np.full(len(r[0]), keys[at + k]), *r) for k, t in enumerate(texts) if len(t) >= length
+                found = [(np.full(len(r[0]), ages[at + k]), np.full(len(r[0]), keys[at + k]), *r) for k, t in enumerate(texts) if len(t) >= length
                          for r in (_runs(np.frombuffer(t, np.uint8), length),)]
                 if found:
                     yield _batch([np.concatenate(c) for c in zip(*found, strict=True)])
@@ -76,9 +80,9 @@ def _first_ranks(length: int):
 
 
 def _batch(columns: list[np.ndarray]) -> pa.RecordBatch:
-    kinds = (np.int64, np.int32, np.int32, np.int32, np.int64, np.int64, np.int64, np.int64)
+    kinds = (np.int64, np.int64, np.int32, np.int32, np.int32, np.int64, np.int64, np.int64, np.int64)
     arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(k)) for c, k in zip(columns, kinds, strict=True)]
-    return pa.RecordBatch.from_arrays(arrays, ["text_key", "place", "first", "last", "half", "core", "reach", "n"])
+    return pa.RecordBatch.from_arrays(arrays, ["age", "text_key", "place", "first", "last", "half", "core", "reach", "n"])
 
 
 def _finer_ranks(length: int, grid: int):
@@ -87,7 +91,7 @@ def _finer_ranks(length: int, grid: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for key, text, runs in zip(batch.column("text_key"), batch.column("text"), batch.column("runs"), strict=True):
+            for age, key, text, runs in zip(*(batch.column(c) for c in ("age", "text_key", "text", "runs")), strict=True):
                 names = Names(np.frombuffer(text.as_py().encode(), np.uint8))
                 place, first, last = (runs.values.field(c).to_numpy().astype(np.int64) for c in ("place", "first", "last"))
                 low, high = (place - last) // grid, (place - first) // grid
@@ -98,18 +102,20 @@ def _finer_ranks(length: int, grid: int):
                 early, late = place - cell * grid - grid + 1, place - cell * grid
                 first, last = np.maximum(first, early), np.minimum(last, late)
                 core = mix(names.of(late, early + length) + cell.astype(np.uint64))
-                found.append((np.full(len(of), key.as_py()), place, first, last, core, core, _reach(names, place, first, last, length), runs.values.field("n").to_numpy()[of]))
+                found.append((np.full(len(of), age.as_py()), np.full(len(of), key.as_py()), place, first, last, core, core, _reach(names, place, first, last, length), runs.values.field("n").to_numpy()[of]))
             if found:
                 yield _batch([np.concatenate(c) for c in zip(*found, strict=True)])
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+def repeated_spans(texts: DataFrame, length: int = LENGTH, keep_first: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(text_key, first, last)``: starts of ``length`` bytes that also stand elsewhere; and the texts concerned.
 
-    ``texts`` has a row ``(text_key, text)`` for every document, copies
+    ``texts`` has a row ``(age, text_key, text)`` for every document, copies
     included. A text is known by its key, so copies are found as repeats of
-    each other and share their spans.
+    each other and share their spans. With ``keep_first``, each stretch is left
+    out where it stands first: in the text of the smallest ``(age, text_key)``,
+    whose copies count as one.
     """
     ranked = saved(texts.mapInArrow(_first_ranks(length), _RUNS), "ranks")
     # The first half of the core, then all of it: unique stretches leave early.
@@ -117,21 +123,26 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> tuple[DataFrame, D
     runs = ranked.join(half, "half", "left_semi").drop("half")
     core = runs.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("core")
     runs = saved(runs.join(core, "core", "left_semi"), "runs")
-    shared = saved(texts.join(runs.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]), "shared-texts")
+    shared = saved(texts.drop("age").join(runs.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]), "shared-texts")
     spans = None
     for grid in (*_GRIDS, None):
         reaches = saved(runs.groupBy("core", "reach").agg(
-            F.sum("n").alias("n"), F.min(F.struct("text_key", "place", "first", "last")).alias("one")), "reaches")
-        again = reaches.where("n > 1").select("core", "reach")
-        found = runs.where("n = 1").join(again, ["core", "reach"], "left_semi").select("text_key", "first", "last")
+            F.sum("n").alias("n"), F.min(F.struct("age", "text_key", "place", "first", "last")).alias("one")), "reaches")
+        if keep_first:
+            again = reaches.where("n > 1").select("core", "reach", F.col("one.text_key").alias("of"), F.col("one.place").alias("at"))
+            found = runs.join(again, ["core", "reach"]).where("text_key <> of or place <> at").select("text_key", "first", "last")
+        else:
+            again = reaches.where("n > 1").select("core", "reach")
+            found = runs.where("n = 1").join(again, ["core", "reach"], "left_semi").select("text_key", "first", "last")
         spans = found if spans is None else spans.union(found)
         if grid is None:
             return spans, shared
         # Open are runs whose core is shared but whose reach is not; one run of each other reach goes along to compare with.
-        unsettled = reaches.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+        # Where the first of a kind is kept, those that stand for several are open too.
+        unsettled = reaches.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1" if keep_first else "kinds > 1 and least = 1")
         of_text = (reaches.join(unsettled, "core", "left_semi").groupBy("one.text_key")
-                   .agg(F.collect_list(F.struct("one.place", "one.first", "one.last", "n")).alias("runs")))
-        runs = saved(shared.join(of_text, "text_key").select("text_key", "text", "runs").mapInArrow(_finer_ranks(length, grid), _RUNS).drop("half"), "runs")
+                   .agg(F.min("one.age").alias("age"), F.collect_list(F.struct("one.place", "one.first", "one.last", F.lit(1).cast("long").alias("n") if keep_first else "n")).alias("runs")))
+        runs = saved(shared.join(of_text, "text_key").select("age", "text_key", "text", "runs").mapInArrow(_finer_ranks(length, grid), _RUNS).drop("half"), "runs")
 
 
 def _remove(length: int):
@@ -153,32 +164,39 @@ def _remove(length: int):
     return run
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """For each distinct text with repeated bytes: ``(text_key, kept, n_removed, n_spans, kept_text)``.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts
     anywhere else, in the same text or another; overlapping repeats count.
+    With ``keep_first``, the string stays where it stands first: in the text
+    with the smallest ``doc_id`` (null last, ties by hash).
     ``kept`` are the remaining bytes; ``kept_text`` leaves out characters cut in two. Null and short
     texts have no repeats; a repeated row makes its text repeated.
     """
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= length)
-    spans, shared = repeated_spans(texts, length)
+    age = F.coalesce("doc_id", F.lit((1 << 63) - 1)) if keep_first else F.lit(0)
+    texts = docs.where(F.octet_length("text") >= length).select(age.cast("long").alias("age"), F.xxhash64("text").alias("text_key"), "text")
+    spans, shared = repeated_spans(texts, length, keep_first)
     spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     hit = shared.join(spans, "text_key").select("text_key", "text", "spans")
     return saved(hit.mapInArrow(_remove(length), "text_key long, kept binary, n_removed long, n_spans long, kept_text string"), "kept")
 
 
-def strip_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The documents without repeated bytes, with all their columns; a text that is nothing but repeats goes.
+def strip_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
+    """The documents without passages that stand in an earlier one, with all their columns, whatever their names.
 
-    Parts of characters at a cut are dropped, and ``n_chars``, if present, follows.
+    Every repeated string of ``length`` bytes stays where it stands first, so
+    no text leaves the corpus altogether. Equal texts keep the same. A text that
+    is nothing but repeats goes. Parts of characters at a cut are dropped, and
+    ``n_chars``, if present, follows.
     """
-    cut = without_repeats(docs, length).select(F.col("text_key").alias("_key"), F.col("kept_text").alias("_kept"))
-    rows = (docs.join(cut, F.xxhash64("text") == F.col("_key"), "left").where("_kept is null or length(_kept) > 0")
-            .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.col("_kept"))))
+    cut = without_repeats(docs, length, keep_first=True).select("text_key", "kept_text")
+    row = docs.select(F.xxhash64("text").alias("of"), F.struct("*").alias("row"))
+    new = row.join(cut, F.col("of") == F.col("text_key"), "left").where("kept_text is null or kept_text <> ''")
+    changed = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+        changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
+    return new.select(F.when(F.col("kept_text").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

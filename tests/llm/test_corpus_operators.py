@@ -78,6 +78,29 @@ def test_mix_meets_targets(spark):
     assert Counter((r.doc_id, r.size, r.taken) for r in rows) == Counter((r.doc_id, r.size, r.taken) for r in again)
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    import random
+
+    r = random.Random(3)
+    for n, block in ((1, 16), (3, 16), (12, 5), (40, 1), (25, 100)):
+        targets = {f"s{i:02d}": r.choice([0.0, 24.0, r.uniform(0, 50), r.uniform(0, 5000)]) for i in range(n)}
+        table = spark.createDataFrame([(s, 1, t) for s, t in targets.items()], "source string, source_size long, target double")
+        got = {x.source: x.blocks for x in mixing.apportioned(table, block).collect()}
+        want = dict.fromkeys(targets, 0)
+        for _ in range(int(sum(targets.values()) / block + 0.5)):
+            want[min(targets, key=lambda s: (-targets[s] / (2 * want[s] + 1), s))] += 1
+        assert got == want
+
+
+def test_stages_allow_any_column_names(spark):
+    names = ["_key", "_kept", "_text_key", "_drawn", "_size", "_first", "_second", "_words", "row", "of", "key", "kept_text", "drawn", "words", "age"]
+    docs = documents(spark).selectExpr("doc_id", "text", "source", "n_chars", *[f"doc_id as {n}" for n in names])
+    for stage in (quality.keep_good, similarity.one_of_each, suffixes.strip_repeats, mixing.mixed_documents):
+        got = stage(docs)
+        assert got.columns == docs.columns
+        assert all(x[n] == x.doc_id for x in got.collect() for n in names)
+
+
 def test_shards_get_equal_quotas_of_sources_taken_twice(spark):
     docs = spark.createDataFrame([(i, prose(i, 32), "a" if i < 100 else "b") for i in range(1000)], "doc_id long, text string, source string")
     held = defaultdict(int)

@@ -132,14 +132,44 @@ def test_repeated_bytes_match_brute_force(spark, length):
             assert key not in got
 
 
-def test_stripped_documents_keep_columns_and_lose_repeats(spark):
+def test_stripped_documents_keep_columns_and_lose_later_repeats(spark):
     docs = documents(spark)
     got = suffixes.strip_repeats(docs)
     assert got.columns == docs.columns
     rows = got.collect()
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows)
-    assert {r.text for r in rows} >= {prose(7, 60), "", None, "one"}
-    assert not any(odd_texts()[0] == r.text for r in rows)
+    assert {r.text for r in rows} >= {prose(7, 60), "", None, "one", odd_texts()[0]}
+    assert sum(prose(2, 90) in (r.text or "") for r in rows) == 1
+
+
+def test_a_passage_of_fifty_words_stays_in_one_document_only(spark):
+    short = " ".join(f"a{i:02d}" for i in range(50)) + " and"  # words of three letters
+    passages = [short, prose(50, 60), prose(51, 300)]
+    texts = {i: f"{prose(60 + i, 90)} {p} {prose(90 + i, 40)}" for i, p in enumerate(passages * 3, 5)}
+    texts[30] = prose(30, 100) + " " + " ".join(prose(31, 20).split(" ")[:15])
+    texts[31] = prose(32, 100) + " " + " ".join(prose(31, 20).split(" ")[:15])  # a short phrase in common
+    docs = spark.createDataFrame(sorted(texts.items(), reverse=True), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.text for r in suffixes.strip_repeats(docs).collect()}
+    for n, passage in enumerate(passages):
+        assert [i for i in got if passage in got[i]] == [5 + n]
+    assert got[30] == texts[30] and got[31] == texts[31]
+    for i in got:
+        assert got[i].startswith(texts[i][:300]) and got[i].endswith(texts[i][-100:])
+
+
+@pytest.mark.parametrize("length", [12, 200])
+def test_every_repeated_string_stays_where_it_stands_first(spark, length):
+    texts = [t for t in odd_texts() if t and len(t) < 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.text_key: bytes(r.kept) for r in suffixes.without_repeats(docs, length, keep_first=True).collect()}
+    keys = [r[0] for r in docs.selectExpr("xxhash64(text)").collect()]
+    seen = {}
+    for key, text in zip(keys, map(str.encode, texts), strict=True):
+        gone = [False] * len(text)
+        for i in range(len(text) - length + 1):
+            if seen.setdefault(text[i:i + length], (key, i)) != (key, i):
+                gone[i:i + length] = [True] * length
+        assert got.get(key, text) == bytes(b for b, g in zip(text, gone, strict=True) if not g)
 
 
 def _shingles(text):
