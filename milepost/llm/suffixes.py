@@ -32,6 +32,7 @@ from milepost.tables import load
 LENGTH = 400
 # Fifty words of three letters: passages of that many words are found, common phrases are left alone.
 PASSAGE = 200
+_STRETCH = 1 << 17  # starts of a long text that are ranked at a time, to bound the memory
 _SEED_BYTES = 8  # hashed at each place to find the smallest in a window
 _GRIDS = (8, 1)  # widths of the runs after the first
 _RUNS = "age long, text_key long, place int, first int, last int, half long, core long, reach long, n long"
@@ -72,8 +73,9 @@ def _first_ranks(length: int):
         for batch in batches:
             ages, keys = batch.column("age").to_numpy(), batch.column("text_key").to_numpy()
             for at, texts in pieces(batch.column("text")):
-                found = [(np.full(len(r[0]), ages[at + k]), np.full(len(r[0]), keys[at + k]), *r) for k, t in enumerate(texts) if len(t) >= length
-                         for r in (_runs(np.frombuffer(t, np.uint8), length),)]
+                found = [(np.full(len(r[0]), ages[at + k]), np.full(len(r[0]), keys[at + k]), *(c + begin for c in r[:3]), *r[3:])
+                         for k, t in enumerate(texts) for begin in range(0, len(t) - length + 1, _STRETCH)
+                         for r in (_runs(np.frombuffer(t, np.uint8)[begin:begin + _STRETCH + length - 1], length),)]
                 if found:
                     yield _batch([np.concatenate(c) for c in zip(*found, strict=True)])
     return run
