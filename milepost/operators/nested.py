@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from milepost.operators import windows
 from milepost.operators.ordering import sort_exprs, sort_key
 
 
@@ -53,6 +54,14 @@ def nest_records(df: DataFrame, keys: list[str], columns: list[str], out: str,
         *keys, F.transform("_l", lambda e: e["_r"]).alias(out))
 
 
+def in_parts(df: DataFrame, keys: list[str], order: list[str], size: int, out: str = "part") -> DataFrame:
+    """Each row with the number, from 0, of its part of the group's list in ``order``: ``size`` rows make a part.
+
+    Lists grouped by part as well stay short, however many rows a key has.
+    """
+    return windows.number_rows(df, keys, order, name=out).withColumn(out, F.floor((F.col(out) - 1) / size).cast("int"))
+
+
 def nest_levels(df: DataFrame, levels: list[tuple[list[str], str]], leaf: list[str]) -> DataFrame:
     """A tree built innermost first: ``levels`` lists, from the outside in, the
     columns identifying a node and the name of its child list; ``leaf`` the

@@ -96,12 +96,12 @@ def number_repeated_milestones(spark: SparkSession, tables_dir: str) -> DataFram
     return numbered_labels(rows).select("row_id", "project_code", "milestone", "label")
 
 
-def label_list(numbered: DataFrame) -> DataFrame:
-    """Per project, labels by date descending, ties by label ascending."""
+def label_list(numbered: DataFrame, keys: tuple[str, ...] = ("project_code",)) -> DataFrame:
+    """Per project (or other ``keys``), labels by date descending, ties by label ascending."""
     entry = F.struct((-F.unix_micros(F.col("plan_finish"))).alias("k"), F.col("label").alias("label"))
-    return (numbered.groupBy("project_code")
+    return (numbered.groupBy(*keys)
             .agg(F.sort_array(F.collect_list(entry)).alias("_l"))
-            .select("project_code", F.transform("_l", lambda e: e["label"]).alias("labels")))
+            .select(*keys, F.transform("_l", lambda e: e["label"]).alias("labels")))
 
 
 def milestone_label_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,13 +110,13 @@ def milestone_label_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_list(numbered_labels(rows.where(F.col("plan_finish").isNotNull())))
 
 
-def labelled_map(numbered: DataFrame) -> DataFrame:
-    """Per project, label -> {date, pcnt}; a label held twice keeps the earlier row."""
-    first = windows.keep_first(numbered.select("project_code", "label", "plan_finish", "pct_complete",
-                                               "row_id"), ["project_code", "label"], LABEL_ORDER_BY)
+def labelled_map(numbered: DataFrame, keys: tuple[str, ...] = ("project_code",)) -> DataFrame:
+    """Per project (and its part, in ``keys``), label -> {date, pcnt}; a label held twice keeps the earlier row."""
+    first = windows.keep_first(numbered.select(*keys, "label", "plan_finish", "pct_complete", "row_id"),
+                               ["project_code", "label"], LABEL_ORDER_BY)
     entry = F.struct(F.col("label"), F.struct(F.col("plan_finish").alias("date"),
                                               F.col("pct_complete").alias("pcnt")))
-    return first.groupBy("project_code").agg(F.map_from_entries(F.collect_list(entry)).alias("milestones"))
+    return first.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("milestones"))
 
 
 def milestone_map(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.common import folded
-from milepost.operators import joins, reshape
+from milepost.operators import joins, nested, reshape
 from milepost.plans import milestones as ms
 from milepost.plans import projects as pj
 from milepost.session import saved, scratch_path
@@ -194,6 +194,24 @@ def regulatory_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Feeds ---------------------------------------------------------------------
 
+# A project's document lists so many milestones; those of a longer plan follow in further records with a ``part`` number.
+MILESTONES_PER_RECORD = 10_000
+_PART = ("project_code", "part")
+
+
+def milestone_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Per project and part of its plan, newest first: the map and the list of numbered labels."""
+    numbered = nested.in_parts(ms.numbered_labels(rows), ["project_code"], ["-plan_finish", "label", "row_id"], size)
+    numbered = saved(numbered, "numbered-milestones")
+    return ms.labelled_map(numbered, _PART).join(ms.label_list(numbered.where(F.col("plan_finish").isNotNull()), _PART), list(_PART), "full")
+
+
+def with_parts(documents: DataFrame, parts: DataFrame) -> DataFrame:
+    """A project's document with its first part, and a row with nothing but the lists for each other part."""
+    out = documents.join(parts, "project_code", "left")
+    return out.withColumns({c: F.when(F.coalesce("part", F.lit(0)) == 0, F.col(c)) for c in documents.columns if c != "project_code"})
+
+
 APPROVAL_CODES_LOOKBACK_DAYS = 30
 APPROVAL_NAMES = ["NDA Approval", "MAA Approval", "JNDA Approval", "CNDA Approval"]
 
@@ -208,11 +226,7 @@ def next_approval(milestones: DataFrame, as_of: dt.datetime, lookback_days: int
 
 
 def portfolio_documents(projects: DataFrame, milestones: DataFrame, studies: DataFrame, baselines: DataFrame,
-                        positions: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    named = ms.named_rows(milestones)
-    numbered = saved(ms.numbered_labels(named), "numbered-milestones")
-    mmap = ms.labelled_map(numbered)
-    labels = ms.label_list(numbered.where(F.col("plan_finish").isNotNull()))
+                        positions: DataFrame, as_of: dt.datetime = AS_OF, size: int = MILESTONES_PER_RECORD) -> DataFrame:
     nxt = ms.next_event(milestones, as_of).select("project_code", F.struct(
         F.col("label").alias("name"), F.col("plan_finish").alias("date")).alias("next_milestone"))
     appr = next_approval(milestones, as_of)
@@ -222,9 +236,9 @@ def portfolio_documents(projects: DataFrame, milestones: DataFrame, studies: Dat
     for flag, table in (("has_studies", studies), ("has_baselines", baselines), ("has_positions", positions)):
         base = joins.flag_exists(base, table, "project_code", flag)
     out = base
-    for part in (mmap, labels, nxt, appr, sisters):
+    for part in (nxt, appr, sisters):
         out = out.join(part, on="project_code", how="left")
-    return out
+    return with_parts(out, milestone_parts(ms.named_rows(milestones), size))
 
 
 def portfolio_feed(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -232,9 +246,9 @@ def portfolio_feed(spark: SparkSession, tables_dir: str, target: str | None = No
     """Publish one sparse JSON document per project under ``Portfolio``."""
     docs = portfolio_documents(*[load(spark, tables_dir, t) for t in
                                  ("projects", "milestones", "studies", "baselines", "positions")])
-    records = saved(feeds.json_records(docs, "project_code"), "portfolio")
+    records = saved(feeds.json_records(docs, "project_code", part="part"), "portfolio")
     feeds.write_json_feed(records, target or scratch_path(spark, "portfolio_feed"), "Portfolio",
-                          run_at or dt.datetime.now(dt.timezone.utc), "project_code")
+                          run_at or dt.datetime.now(dt.timezone.utc), list(_PART))
     return records
 
 
@@ -242,19 +256,21 @@ ACTIVE_STATUSES = ["ongoing"]
 DROPPED_STATUSES = ["terminated", "suspended"]
 
 
-def catalog_documents(projects: DataFrame, milestones: DataFrame, positions: DataFrame, dropped: bool) -> DataFrame:
+def catalog_documents(projects: DataFrame, milestones: DataFrame, positions: DataFrame, dropped: bool,
+                      size: int = MILESTONES_PER_RECORD) -> DataFrame:
     """Active (or dropped) projects with Milestones and Asset_Team arrays.
     Text in the active catalog is made JSON-safe; the dropped one is left alone."""
     wanted = DROPPED_STATUSES if dropped else ACTIVE_STATUSES
     chosen = projects.where(folded("status").isin(wanted)).select(
         "project_code", "status", "stage", "business_category", "modality", "program")
-    miles = (ms.named_rows(milestones).groupBy("project_code").agg(F.sort_array(F.collect_list(F.struct(
+    named = ms.named_rows(milestones).join(chosen.select("project_code"), "project_code", "left_semi")
+    miles = (nested.in_parts(named, ["project_code"], ["plan_finish", "milestone", "row_id"], size).groupBy(*_PART).agg(F.sort_array(F.collect_list(F.struct(
         F.col("plan_finish").alias("date"), F.col("milestone").alias("name"), F.col("descriptor").alias("desc"),
         F.col("pct_complete").alias("pcnt")))).alias("Milestones")))
     team = (positions.where(F.col("staff_id").isNotNull()).groupBy("project_code").agg(F.sort_array(F.collect_set(
         F.struct(F.col("staff_id").alias("staff_id"), F.col("position_id").alias("position"),
                  F.col("manager_status").alias("role")))).alias("Asset_Team")))
-    docs = chosen.join(miles, on="project_code", how="left").join(team, on="project_code", how="left")
+    docs = with_parts(chosen.join(team, on="project_code", how="left"), miles)
     if not dropped:
         docs = docs.withColumn("Milestones", F.transform("Milestones", lambda m: m.withField(
             "desc", pj.clean_text(m["desc"]))))
@@ -270,10 +286,10 @@ def project_catalog_feed(spark: SparkSession, tables_dir: str, target: str | Non
     out = []
     for name, dropped in (("active", False), ("dropped", True)):
         records = saved(feeds.json_records(catalog_documents(projects, milestones, positions, dropped),
-                                     "project_code"), "portfolio")
-        feeds.write_json_feed(records, f"{target}/{name}", "Projects", run_at, "project_code")
+                                           "project_code", part="part"), "portfolio")
+        feeds.write_json_feed(records, f"{target}/{name}", "Projects", run_at, list(_PART))
         out.append(records.withColumn("catalog", F.lit(name)))
-    return out[0].unionByName(out[1]).select("project_code", "catalog", "record")
+    return out[0].unionByName(out[1]).select("project_code", "catalog", "part", "record")
 
 
 def contract_codes(projects: DataFrame) -> DataFrame:
@@ -284,15 +300,12 @@ def contract_codes(projects: DataFrame) -> DataFrame:
         ext.select(F.col("discovery_code").alias("code"))).where(F.col("code").isNotNull()).distinct()
 
 
-def alliance_documents(milestones: DataFrame, projects: DataFrame, codes: DataFrame) -> DataFrame:
+def alliance_documents(milestones: DataFrame, projects: DataFrame, codes: DataFrame, size: int = MILESTONES_PER_RECORD) -> DataFrame:
     """Milestone documents (map and list) of projects whose own or discovery
     code is under contract."""
     under = pj.matched_by(projects, codes, "code").select("project_code", "matched_by")
     rows = ms.named_rows(milestones).join(under.select("project_code"), on="project_code", how="left_semi")
-    numbered = saved(ms.numbered_labels(rows), "numbered-milestones")
-    return (under.join(projects.select("project_code", "discovery_code"), on="project_code", how="left")
-            .join(ms.labelled_map(numbered), on="project_code", how="left")
-            .join(ms.label_list(numbered.where(F.col("plan_finish").isNotNull())), on="project_code", how="left"))
+    return with_parts(under.join(projects.select("project_code", "discovery_code"), on="project_code", how="left"), milestone_parts(rows, size))
 
 
 def alliance_feed(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -302,9 +315,9 @@ def alliance_feed(spark: SparkSession, tables_dir: str, target: str | None = Non
     ({date, pcnt}) and the dated labels newest first."""
     projects = load(spark, tables_dir, "projects")
     docs = alliance_documents(load(spark, tables_dir, "milestones"), projects, contract_codes(projects))
-    records = saved(feeds.json_records(docs, "project_code", splice="milestones"), "portfolio")
+    records = saved(feeds.json_records(docs, "project_code", splice="milestones", part="part"), "portfolio")
     feeds.write_json_feed(records, target or scratch_path(spark, "alliance_feed"), "Candidate",
-                          run_at or dt.datetime.now(dt.timezone.utc), "project_code")
+                          run_at or dt.datetime.now(dt.timezone.utc), list(_PART))
     return records
 
 

@@ -66,28 +66,32 @@ def feed_dates(df: DataFrame, pattern: str = FEED_DATE_PATTERN) -> DataFrame:
 
 def json_records(df: DataFrame, key: str, columns: list[str] | None = None, out: str = "record",
                  date_pattern: str = FEED_DATE_PATTERN, drop_blank: bool = True,
-                 splice: str | None = None) -> DataFrame:
+                 splice: str | None = None, part: str | None = None) -> DataFrame:
     """``(key, record)`` with record a JSON object of ``columns`` in order,
     null (and, with ``drop_blank``, blank) fields left out, dates as text.
+    With ``part``, the rows of that column but the first continue a document;
+    they come after the key, as a column and, but for 0, in the record.
 
     With ``splice``, that map column's entries become top-level fields of the
     record after the others (a map key equal to another field's name is left
     out, so no key repeats).
     """
     cols = [c for c in (columns or df.columns) if c != splice]
+    df = df.withColumn(part, F.when(F.col(part) > 0, F.col(part))) if part else df
+    keys = [F.col("_feed_key").alias(key), *([F.coalesce(part, F.lit(0)).alias(part)] if part else [])]
     keyed = df.select(F.col(key).alias("_feed_key"), *cols, *([splice] if splice else []))
     pruned = prune_empty(feed_dates(keyed, date_pattern), drop_blank)
     options = {"timestampFormat": date_pattern, "dateFormat": date_pattern}
     record = F.to_json(F.struct(*cols), options)
     if not splice:
-        return pruned.select(F.col("_feed_key").alias(key), record.alias(out))
+        return pruned.select(*keys, record.alias(out))
     entries = F.map_filter(F.col(splice), lambda k, _: ~k.isin(cols))
-    parts = pruned.select(F.col("_feed_key").alias(key), record.alias("_r"),
+    parts = pruned.select(*keys, record.alias("_r"),
                           F.coalesce(F.to_json(entries, options), F.lit("{}")).alias("_e"))
     merged = (F.when(F.col("_e") == "{}", F.col("_r"))
               .when(F.col("_r") == "{}", F.col("_e"))
               .otherwise(F.concat(F.expr("substr(_r, 1, length(_r) - 1)"), F.lit(","), F.expr("substr(_e, 2)"))))
-    return parts.select(key, merged.alias(out))
+    return parts.select(key, *([part] if part else []), merged.alias(out))
 
 
 def _write_document(head: str, lines: DataFrame, tail: str, path: str) -> str:
@@ -99,7 +103,7 @@ def _write_document(head: str, lines: DataFrame, tail: str, path: str) -> str:
     return path
 
 
-def write_json_feed(records: DataFrame, path: str, root: str, run_at: dt.datetime, order: str,
+def write_json_feed(records: DataFrame, path: str, root: str, run_at: dt.datetime, order: str | list[str],
                     record: str = "record", source: str | None = None) -> str:
     """Write ``{"Metadata": {...}, root: [records...]}``, records in ``order``.
 
@@ -107,7 +111,7 @@ def write_json_feed(records: DataFrame, path: str, root: str, run_at: dt.datetim
     """
     head = json.dumps({"Metadata": metadata(run_at, source)})[:-1] + f", {json.dumps(root)}: ["
     comma = F.when(F.monotonically_increasing_id() > 0, ",").otherwise("")  # the very first record has none before it
-    lines = records.orderBy(order, record).select(F.concat(comma, F.col(record)).alias("value"))
+    lines = records.orderBy(*([order] if isinstance(order, str) else order), record).select(F.concat(comma, F.col(record)).alias("value"))
     return _write_document(head, lines, "]}", path)
 
 

@@ -373,6 +373,26 @@ def test_portfolio_feed_against_python(spark, data_root, scale, scratch):
         assert got[code] == want[code], code
 
 
+def test_long_plans_are_published_in_parts(spark, data_root):
+    """No record holds more milestones than it may, and a project's parts add up to its document."""
+    from milepost.plans import portfolio as pf
+    from milepost.sources import feeds
+
+    tables = [spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("projects", "milestones", "studies", "baselines", "positions")]
+    records = lambda size: feeds.json_records(pf.portfolio_documents(*tables, size=size), "project_code", part="part").orderBy("project_code", "part").collect()
+    whole = {r.project_code: json.loads(r.record) for r in records(10 ** 9)}
+    joined = {}
+    for r in records(20):
+        part = json.loads(r.record)
+        assert len(part.get("labels", [])) <= 20 and len(part.get("milestones", {})) <= 20 and part.pop("part", 0) == r.part
+        own = joined.setdefault(r.project_code, {})
+        own.setdefault("milestones", {}).update(part.pop("milestones", {}))
+        own.setdefault("labels", []).extend(part.pop("labels", []))
+        own.update(part)
+    assert {k: {f: v for f, v in d.items() if v} for k, d in joined.items()} == {k: {f: v for f, v in d.items() if v} for k, d in whole.items()}
+    assert max(len(d["labels"]) for d in joined.values()) > 100
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_study_catalog_feed_against_python(spark, data_root, scale, scratch):
     from collections import defaultdict
