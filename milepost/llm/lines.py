@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,19 @@ from milepost.tables import load
 _BLANK = r"[\x20\x09-\x0D]+"
 
 
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the numbered ``lines`` out of each text, in one pass over it."""
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in batches:
+        texts, removed = [], []
+        for text, lines in zip(batch.column("text"), batch.column("lines"), strict=True):
+            said, gone = (text.as_py() or "").split("\n"), set(lines.as_py() or ())
+            starts = accumulate((len(s) + 1 for s in said), initial=0)
+            texts.append("\n".join(s for i, s in enumerate(said) if i not in gone))
+            removed.append([{"start": at, "end": at + len(s)} for i, (at, s) in enumerate(zip(starts, said, strict=False)) if i in gone])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, span)], ["doc_id", "text", "removed"])
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For every document the text that stays, and where the lines that go stood in it.
 
@@ -28,8 +45,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("doc_id", "text")
     place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), "key", "line")
-    split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    lines = docs.select("doc_id", key.alias("key"), F.posexplode(split).alias("line", "said"))
+    lines = docs.select("doc_id", key.alias("key"), F.posexplode(F.split("text", "\n", -1)).alias("line", "said"))
     plain = F.trim(F.regexp_replace(F.lower("said"), _BLANK, " "))
     said = lines.withColumn("plain", plain).where("plain <> ''")
     digests = saved(said.select(place.alias("place"), F.xxhash64("plain").alias("digest"), F.crc32(F.encode("plain", "utf-8")).alias("check")), "lines")
@@ -38,20 +54,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("id", "key").agg(F.collect_set("line").alias("lines")))
     texts = docs.select("doc_id", "text", key.alias("of"))
     rows = texts.join(gone, (F.col("of") == F.col("key")) & (F.coalesce("doc_id", F.lit(-(1 << 63))) == F.col("id")), "left")
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("line"), none.alias("spans"))
-
-    def walk(so_far, said):
-        end = so_far["at"] + F.length(said)
-        span = F.array(F.struct(so_far["at"].alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("at"), (so_far["line"] + 1).alias("line"),
-                        F.when(F.array_contains("lines", so_far["line"]), F.concat(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"))
-
-    kept = F.array_join(F.filter(split, lambda said, i: ~F.array_contains("lines", i)), "\n")
-    touched = F.col("lines").isNotNull()
-    return rows.select(
-        "doc_id", F.when(touched, kept).otherwise(F.coalesce("text", F.lit(""))).alias("text"),
-        F.when(touched, F.aggregate(split, start, walk, lambda x: x["spans"])).otherwise(none).alias("removed"))
+    return rows.select(F.col("doc_id").cast("long"), "text", "lines").mapInArrow(
+        _without_lines, "doc_id long, text string, removed array<struct<start:int,end:int>>")
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
