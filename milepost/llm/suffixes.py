@@ -119,8 +119,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, keep_first: bool = Fa
     out where it stands first: in the text of the smallest ``(age, text_key)``,
     whose copies count as one.
     """
-    ranked = saved(texts.mapInArrow(_first_ranks(length), _RUNS), "ranks")
-    # The first half of the core, then all of it: unique stretches leave early.
+    # Ranking twice takes less than writing all ranks down. The first half of the core, then all of it: unique stretches leave early.
+    ranked = texts.mapInArrow(_first_ranks(length), _RUNS)
     half = ranked.groupBy("half").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("half")
     runs = ranked.join(half, "half", "left_semi").drop("half")
     core = runs.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("core")
