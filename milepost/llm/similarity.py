@@ -7,10 +7,12 @@ lists. DivideSkip finds those without reading the longest lists: it merges the
 short ones, keeps what occurs often enough there, and looks that up in the long
 ones by binary search.
 
-This is done twice. Over the whole corpus the lists are those of a signature,
-the 64 smallest shingle names of each document, and Spark merges them: what
-occurs in too few lists is out, and the rest falls into small families that
-hold every link. Within a family the search runs over all shingles and is exact.
+This is done in three steps, each over fewer documents. Over the whole corpus the
+lists are those of a signature, the 64 smallest shingle names of each document,
+and Spark merges them: what occurs in too few lists is out. The lists of all
+shingles then tie the rest into families that hold every link; the longest lists
+are skipped, so a footer that many pages share ties none of them. Within a
+family the search is exact.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.components import components
@@ -36,7 +38,9 @@ SIGNATURE = 64
 # in both but for one pair in 10**11. Sets too small to be cut off need no such bound.
 SIGNATURE_SHARED = 27
 WHOLE_SET = 51
+# A block of a family holds about so many sets, or names in them.
 FAMILY_BLOCK = 2048
+BLOCK_NAMES = 2**20
 _STEPS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -103,24 +107,40 @@ def search(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         yield q, found[100 * shared >= PERCENT * (sizes[found] + len(own) - shared)]
 
 
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, texts in pieces(batch.column("text")):
+            names = pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(at, len(texts)), batch.column("copies").slice(at, len(texts)), names],
+                                             ["set_id", "copies", "names"])
+
+
+def tie_families(sets: DataFrame) -> DataFrame:
+    """``(node, component)`` for the ``sets(set_id, names)`` that may have a link: linked sets are in one component.
+
+    A linked set shares at least T of a set's names, so also one of all but its
+    T-1 most common. Both sets hold that name, and are tied to its least holder.
+    """
+    names = sets.select("set_id", F.size("names").alias("size"), F.explode("names").alias("name"))
+    shared = (names.groupBy("name").agg(F.count(F.lit(1)).alias("length"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
+              .where("least <> most").drop("most"))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("name")))
+    ties = (names.join(shared, "name").withColumn("place", place).where(F.col("place") >= F.ceil(F.col("size") * PERCENT / 100))
+            .select(F.col("set_id").alias("a"), F.col("least").alias("b")))
+    return components(ties.distinct())
+
+
 def _family_links(key: tuple, table: pa.Table) -> pa.Table:
     """Search two blocks of a family (or within one): each linked set with a set it is tied to, and its number of links."""
-    one, other = key[1].as_py(), key[2].as_py()
-    sets, block, copies = {}, {}, {}
-    for column, blocks, counts in zip(*(table.column(c).chunks for c in ("text", "block", "copies")), strict=True):
-        for at, texts in pieces(column):
-            for k, names in enumerate(shingle_sets(texts)):
-                if len(names):
-                    own = set_id(names)
-                    sets[own], block[own], copies[own] = names, blocks[at + k].as_py(), counts[at + k].as_py()
-    ids = np.array(sorted(sets), np.int64)
-    counts, blocks = (np.array([of[i] for i in ids.tolist()], np.int64) for of in (copies, block))
+    ids, blocks, copies = (table.column(c).to_numpy() for c in ("set_id", "block", "copies"))
+    sets = [names for chunk in table.column("names").chunks if len(chunk)
+            for names in np.split(chunk.flatten().to_numpy().view(np.uint64), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
     label, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for q, found in search([sets[i] for i in ids.tolist()]) if len(ids) else ():
-        if one != other:
+    for q, found in search(sets):
+        if key[1] != key[2]:
             found = found[blocks[found] != blocks[q]]
         if len(found):
-            links[q] = counts[found].sum()
+            links[q] = copies[found].sum()
             joined_up = np.unique(label[np.append(found, q)])
             if len(joined_up) > 1:
                 label[np.isin(label, joined_up)] = joined_up[0]
@@ -148,20 +168,26 @@ def link_documents(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "doc_id")).alias("pick"))
     lists = held.select("set_id", "n_shingles", F.explode("signature").alias("name"))
     shared = (lists.groupBy("name").agg(F.count(F.lit(1)).alias("length"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-              .where("least <> most").drop("most"))
+              .where("least <> most").select("name", "length"))
     hits = (lists.join(shared, "name").groupBy("set_id")
-            .agg(F.collect_set(F.struct("length", "name", "least")).alias("hits"), F.max("n_shingles").alias("size")))
+            .agg(F.collect_set(F.struct("length", "name")).alias("hits"), F.max("n_shingles").alias("size")))
     needed = F.when(F.col("size") <= WHOLE_SET, F.ceil(F.col("size") * PERCENT / 100)).otherwise(SIGNATURE_SHARED).cast("int")
     # What shares T lists shares one of all but its T-1 longest.
     short = F.slice(F.array_sort("hits"), F.lit(1), F.size("hits") - needed + 1)
-    links = hits.where(F.size("hits") >= needed).select(F.col("set_id").alias("a"), F.explode(short).alias("hit")).select("a", F.col("hit.least").alias("b"))
-    families = saved(components(links.distinct()).withColumnRenamed("component", "family"), "families")
-    many = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = (families.join(many, "family").join(sets, F.col("node") == F.col("set_id"))
-               .select("family", "blocks", "copies", F.pmod("node", "blocks").cast("int").alias("block"), "pick.text_key", F.col("pick.doc_id").alias("picked")))
-    texts = (rows.join(members, "text_key").where(F.col("doc_id").eqNullSafe(F.col("picked")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    found = saved(texts.select("family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "copies", "text")
+    probes = saved(hits.where(F.size("hits") >= needed).select("set_id", F.explode(short).alias("hit")).select("set_id", "hit.name"), "probes")
+    met = probes.groupBy("name").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
+    possible = (probes.join(met, "name", "left_semi").select("set_id").distinct().join(sets, "set_id")
+                .select("set_id", "copies", "pick.text_key", F.col("pick.doc_id").alias("picked")))
+    texts = rows.join(possible, "text_key").where(F.col("doc_id").eqNullSafe(F.col("picked"))).select("set_id", "copies", "text")
+    whole = saved(texts.dropDuplicates(["set_id"]).mapInArrow(_whole_sets, "set_id long, copies long, names array<long>")
+                  .withColumn("size", F.size("names")), "sets")
+    families = saved(tie_families(whole).withColumnRenamed("component", "family"), "families")
+    members = whole.join(families, F.col("set_id") == F.col("node")).select("family", "size")
+    blocks = F.greatest(F.count(F.lit(1)) / FAMILY_BLOCK, F.sum("size") / BLOCK_NAMES)
+    many = members.groupBy("family").agg(F.ceil(blocks).cast("int").alias("blocks"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    dealt = (families.join(many, "family").join(whole, F.col("node") == F.col("set_id"))
+             .withColumn("block", F.pmod("set_id", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    found = saved(dealt.select("family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "set_id", "copies", "names")
                   .groupBy("family", "one", "two").applyInArrow(_family_links, "a long, b long, links long"), "found")
     labels = components(found.select("a", "b"))
     links_of = found.groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))

@@ -215,6 +215,20 @@ def test_links_in_families_of_several_blocks(spark, monkeypatch):
     _check_links(documents(spark, texts))
 
 
+def test_pages_with_a_common_footer_are_no_family(spark):
+    # Made-up pages: 60 words of their own above a footer of 80 words; the last two are near copies.
+    footer = " ".join(f"footer{i}" for i in range(80))
+    texts = [" ".join(f"p{n}w{i}" for i in range(60)) + " " + footer for n in range(300)]
+    texts.append(texts[-1].replace("p299w30 ", "other "))
+    names = similarity.shingle_sets([t.encode() for t in texts])
+    sets = spark.createDataFrame([(i, s.view("int64").tolist()) for i, s in enumerate(names)], "set_id long, names array<long>")
+    families = {}
+    for r in similarity.tie_families(sets).collect():
+        families.setdefault(r.component, set()).add(r.node)
+    assert [f for f in families.values() if len(f) > 1] == [{299, 300}]
+    _check_links(documents(spark, texts))
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     kept = similarity.one_of_each(docs)
