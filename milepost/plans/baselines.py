@@ -15,11 +15,14 @@ joined back on the project key. No window runs over raw baseline rows.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import cycle_months
-from milepost.operators import joins, reshape, sets, windows
+from milepost.operators import joins, reshape, rules, sets, windows
 from milepost.sources import writers
 from milepost.session import saved, scratch_path
 from milepost.tables import load
@@ -216,6 +219,27 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  CORRECTED)
 
 
+def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every correction of a baseline still does when corrections are applied.
+
+    ``outcome`` is 'no target' without a baseline for its key, 'overruled' when
+    another correction is taken for that key, 'changes' when it alters a value,
+    else 'no effect'. ``values_changed`` counts the values it alters.
+    """
+    corrections = load(spark, tables_dir, "corrections").where(F.col("baseline_event").isNotNull())
+    targets = load(spark, tables_dir, "baselines", ["row_id", *KEYS, *CORRECTED]).dropDuplicates(["row_id"])
+    taken = joins.first_patch(corrections, KEYS, FIRST_CORRECTION_ORDER).select(
+        *KEYS, F.col("row_id").alias("_taken"), *[F.col(c).alias("_p_" + c) for c in CORRECTED])
+    changed = reduce(operator.add, [(F.col("_p_" + c).isNotNull() & ~F.col("_p_" + c).eqNullSafe(F.col(c))).cast("long")
+                                    for c in CORRECTED])
+    effects = targets.join(taken, on=KEYS).groupBy(*KEYS).agg(F.first("_taken").alias("_taken"), F.sum(changed).alias("_changed"))
+    outcome = rules.classify([(F.col("_taken").isNull(), "no target"), (F.col("_taken") != F.col("row_id"), "overruled"),
+                              (F.col("_changed") > 0, "changes")], "no effect")
+    return corrections.join(effects, on=KEYS, how="left").select(
+        "row_id", *KEYS, outcome.alias("outcome"),
+        F.when(F.col("_taken") == F.col("row_id"), F.col("_changed")).otherwise(0).cast("long").alias("values_changed"))
+
+
 def blank_by_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baselines with values erased where the first correction holds a null."""
     b = load(spark, tables_dir, "baselines", ["row_id", *KEYS, *PATCHED])
@@ -424,6 +448,25 @@ FROM baselines b LEFT JOIN corr c
   ON b.project_code = c.project_code AND b.baseline_event = c.baseline_event
 """
 
+_CHANGED_SQL = " + ".join(f"(c.{c} IS NOT NULL AND c.{c} IS DISTINCT FROM b.{c})::INT" for c in CORRECTED)
+
+CORRECTION_AUDIT_SQL = f"""
+WITH listed AS (
+  SELECT *, row_number() OVER (PARTITION BY project_code, baseline_event ORDER BY entered_at, row_id) AS place
+  FROM corrections WHERE baseline_event IS NOT NULL
+),
+effects AS (
+  SELECT c.row_id, c.project_code, c.baseline_event, c.place, count(b.row_id) AS targets, sum({_CHANGED_SQL}) AS changed
+  FROM listed c LEFT JOIN (SELECT DISTINCT * FROM baselines) b
+    ON b.project_code = c.project_code AND b.baseline_event = c.baseline_event
+  GROUP BY ALL
+)
+SELECT row_id, project_code, baseline_event,
+  CASE WHEN targets = 0 THEN 'no target' WHEN place > 1 THEN 'overruled' WHEN changed > 0 THEN 'changes' ELSE 'no effect' END,
+  CASE WHEN targets > 0 AND place = 1 THEN changed ELSE 0 END
+FROM effects
+"""
+
 BLANK_BY_CORRECTIONS_SQL = f"""
 WITH {_FIRST_CORRECTION_SQL}
 SELECT b.row_id, b.project_code, b.baseline_event,
