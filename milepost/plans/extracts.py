@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.common import blank
-from milepost.functions.dates import parse_date
+from milepost.functions.dates import MICROS_PER_DAY, parse_date
 from milepost.operators.rules import classify, recode
 from milepost.session import saved, scratch_path
 from milepost.sources import writers
@@ -123,3 +123,33 @@ def load_plan_extracts(spark: SparkSession, tables_dir: str, target: str | None
 def plan_extract_rejects(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The quarantine after loading all delivered extracts."""
     return spark.read.parquet(_load(spark, tables_dir, target)["rejects"])
+
+
+# --- Changes of the delivered plans ---------------------------------------------
+
+def plan_changes(staged: DataFrame, delivered: DataFrame, days: int = 30) -> DataFrame:
+    """Milestones that the deliveries of the last ``days`` days added, moved or progressed.
+
+    A project's milestone stands as in the newest file that holds it (ties: the
+    greatest path), and there as in its latest, furthest record. Its state now
+    is compared with the one ``days`` days before the last delivery.
+    """
+    files = delivered.select("path", F.unix_micros("modified").alias("_at"))
+    last = files.agg(F.max("_at")).first()[0]
+    before = F.lit(last).cast("long") - days * MICROS_PER_DAY
+    record = F.struct("_at", "path", "plan_finish", "pct_complete")
+    items = staged.join(files, on="path").groupBy("project_code", "milestone").agg(
+        F.max(record).alias("now"), F.max(F.when(F.col("_at") <= before, record)).alias("was"))
+    moved = ~F.col("was.plan_finish").eqNullSafe(F.col("now.plan_finish"))
+    progressed = ~F.col("was.pct_complete").eqNullSafe(F.col("now.pct_complete"))
+    change = classify([(F.col("was").isNull(), "added"), (moved, "moved"), (progressed, "progressed")])
+    return items.select(
+        "project_code", "milestone", change.alias("change"), F.col("was.plan_finish").alias("finish_before"),
+        F.col("now.plan_finish").alias("finish_now"), F.date_diff("now.plan_finish", "was.plan_finish").alias("days_moved"),
+        F.col("was.pct_complete").alias("pct_before"), F.col("now.pct_complete").alias("pct_now")).where("change IS NOT NULL")
+
+
+def plan_changes_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Milestones in the delivered plans that are new, moved or progressed within the last 30 days."""
+    delivered = load(spark, tables_dir, "delivered_files")
+    return plan_changes(staged_rows(saved(read_records(delivered), "plan-records")), delivered)

@@ -303,6 +303,58 @@ FROM projects p LEFT JOIN pm ON pm.project_code = p.project_code GROUP BY p.prog
 """
 
 
+# --- Lineage --------------------------------------------------------------------
+
+def trace_origins(projects: DataFrame) -> DataFrame:
+    """Each project's origin through its discovery codes, the steps to it, and when the line began.
+
+    Every pass doubles the steps that are known, by looking up where the
+    project reached so far has got to itself. So a line of a thousand transitions takes
+    ten joins. Passes end when one brings nothing new; what is still on its way
+    then goes round in a circle and has no origin.
+    """
+    own = projects.select("project_code", "discovery_code", "created")
+    parent = projects.select(F.col("project_code").alias("_code"), F.col("created").alias("_began"))
+    found = F.col("_code").isNull()
+    lines = own.join(parent, F.col("discovery_code") == F.col("_code"), "left").select(
+        "project_code", F.coalesce("_code", "project_code").alias("reached"), F.when(found, 0).otherwise(1).cast("long").alias("steps"),
+        F.least("created", "_began").alias("began"), found.alias("done"), F.lit(True).alias("news"))
+    lines = saved(lines, "lineage")
+    while not lines.where("news AND NOT done").isEmpty():
+        ahead = lines.select(*[F.col(c).alias("_" + c) for c in ["project_code", "reached", "steps", "began", "done"]])
+        open_lines = lines.where(~F.col("done")).join(ahead, F.col("reached") == F.col("_project_code")).select(
+            "project_code", F.col("_reached").alias("reached"), (F.col("steps") + F.col("_steps")).alias("steps"),
+            F.least("began", "_began").alias("began"), F.col("_done").alias("done"), (F.col("_began") < F.col("began")).alias("earlier"))
+        step = saved(open_lines, "lineage-step")
+        news = not step.where("done OR earlier").isEmpty()
+        lines = saved(lines.where("done").withColumn("news", F.lit(False))
+                      .unionByName(step.drop("earlier").withColumn("news", F.lit(news))), "lineage")
+    return lines.select("project_code", F.when(F.col("done"), F.col("reached")).alias("origin_code"),
+                        F.when(F.col("done"), F.col("steps")).alias("transitions"), "began")
+
+
+def project_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every project traced back to the project it began as."""
+    return trace_origins(load(spark, tables_dir, "projects", ["project_code", "discovery_code", "created"]))
+
+
+PROJECT_LINEAGE_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT project_code AS code, project_code AS here, discovery_code AS next, created, [project_code] AS passed, false AS circle
+  FROM projects
+  UNION ALL
+  SELECT w.code, p.project_code, p.discovery_code, p.created, list_append(w.passed, p.project_code),
+    list_contains(w.passed, p.project_code)
+  FROM walk w JOIN projects p ON p.project_code = w.next WHERE NOT w.circle
+),
+lines AS (
+  SELECT code, bool_or(circle) AS circle, arg_max(here, len(passed)) AS origin, max(len(passed)) - 1 AS steps, min(created) AS began
+  FROM walk GROUP BY code
+)
+SELECT code, CASE WHEN NOT circle THEN origin END, CASE WHEN NOT circle THEN steps END, began FROM lines
+"""
+
+
 # --- Extracts -------------------------------------------------------------------
 
 def write_category_extracts(projects: DataFrame, target: str, by: str = "business_category") -> DataFrame:

@@ -126,3 +126,48 @@ def test_vendor_invoices_match_a_plain_reading(spark, data_root, scale):
     got = {(r.vendor, r.year, r.month): [r["items"], r.man_days, r.invoiced, r.expected, r.mismatches]
            for r in partners.vendor_invoice_check(spark, tables).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_plan_changes(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    files = duck(tables).execute("SELECT path, load_type, content, modified FROM delivered_files").fetchall()
+    good, bad = read_extracts([f[:3] for f in files])
+    spoiled, when = {b[0] for b in bad}, {f[0]: f[3] for f in files}
+    before = max(when.values()) - dt.timedelta(days=30)
+    records = defaultdict(list)
+    for path, load_type, project, milestone, finish, percent in good:
+        if load_type not in spoiled:
+            known = (finish is not None, finish or dt.date.min, percent is not None, percent or 0.0)
+            records[project, milestone].append(((when[path], path, known), (finish, percent)))
+    want = {}
+    for key, held in records.items():
+        now = max(held)[1]
+        was = max((h for h in held if h[0][0] <= before), default=(None, None))[1]
+        if was != now:
+            change = "added" if was is None else "moved" if was[0] != now[0] else "progressed"
+            was = was or (None, None)
+            days = (now[0] - was[0]).days if now[0] and was[0] else None
+            want[key] = (change, was[0], now[0], days, was[1], now[1])
+    got = extracts.plan_changes_30_days(spark, tables).collect()
+    assert {(r.project_code, r.milestone): tuple(r)[2:] for r in got} == want and len(got) == len(want)
+    assert {w[0] for w in want.values()} >= {"added", "moved"}
+
+
+def test_plan_changes_of_single_milestones(spark):
+    # made-up deliveries for the test: the old files are exactly 30 days older than the last one
+    new, old = dt.datetime(2025, 3, 31), dt.datetime(2025, 3, 1)
+    delivered = spark.createDataFrame([("a", old), ("b", old), ("c", new)], "path string, modified timestamp")
+    day, later = dt.date(2025, 5, 1), dt.date(2025, 5, 4)
+    staged = spark.createDataFrame([
+        ("a", "P", "on its way", day, 25.0), ("c", "P", "on its way", day, 50.0),
+        ("a", "P", "first dated", None, None), ("c", "P", "first dated", day, None),
+        ("a", "P", "tied files", day, 0.0), ("b", "P", "tied files", later, 0.0), ("c", "P", "tied files", later, 0.0),
+        ("a", "P", "not delivered again", day, 0.0), ("c", "P", "new", None, None),
+        ("b", "P", "two records", day, 0.0), ("c", "P", "two records", None, 100.0), ("c", "P", "two records", later, 0.0),
+    ], "path string, project_code string, milestone string, plan_finish date, pct_complete double")
+    got = {r.milestone: tuple(r)[2:] for r in extracts.plan_changes(staged, delivered).collect()}
+    assert got == {
+        "on its way": ("progressed", day, day, 0, 25.0, 50.0), "first dated": ("moved", None, day, None, None, None),
+        "new": ("added", None, None, None, None, None), "two records": ("moved", day, later, 3, 0.0, 0.0)}
+    assert extracts.plan_changes(staged.limit(0), delivered.limit(0)).collect() == []

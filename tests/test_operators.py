@@ -158,3 +158,18 @@ def test_json_records_splice_map_fields_to_top_level(spark):
     got = {r.k: json.loads(r.record) for r in feeds.json_records(df, "k", splice="m").collect()}
     assert got == {"a": {"k": "a", "name": "x", "CS": 1}, "b": {"k": "b"}, "c": {"k": "c", "name": "z"},
                    "d": {"k": "d"}, "e": {"k": "e"}}
+
+
+def test_origins_of_long_lines_and_circles(spark):
+    from milepost.plans.projects import trace_origins
+
+    # Made-up codes: a line of 21 projects, a circle of three with a tail, a project that names itself, an unknown code.
+    day = [dt.datetime(2020, 1, 1) + dt.timedelta(days=n) for n in range(40)]
+    line = [(f"L{n}", f"L{n - 1}" if n else None, day[30 - n]) for n in range(21)]
+    circle = [("A", "B", day[5]), ("B", "C", day[3]), ("C", "A", day[4]), ("T", "A", day[1]), ("S", "S", day[7]), ("U", "gone", day[8])]
+    table = spark.createDataFrame(line + circle, "project_code string, discovery_code string, created timestamp")
+    got = {r.project_code: tuple(r)[1:] for r in trace_origins(table).collect()}
+    want = {f"L{n}": ("L0", n, day[30 - n]) for n in range(21)}
+    want |= {c: (None, None, day[3]) for c in "ABC"} | {"T": (None, None, day[1]), "S": (None, None, day[7]), "U": ("U", 0, day[8])}
+    assert got == want
+    assert trace_origins(table.limit(0)).collect() == []
