@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from milepost.operators import windows
 from milepost.operators.ordering import sort_exprs, sort_key
+from milepost.session import saved
 
 
 def group_extremes(df: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -54,12 +55,24 @@ def nest_records(df: DataFrame, keys: list[str], columns: list[str], out: str,
         *keys, F.transform("_l", lambda e: e["_r"]).alias(out))
 
 
+def by_length(df: DataFrame, keys: list[str], size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups of at most ``size`` rows, and those of longer groups. The rows are written once."""
+    rows = saved(df, "groups")
+    longer = rows.groupBy(*[F.col(k).alias("_of_" + k) for k in keys]).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > size)
+    same = [F.col(k).eqNullSafe(F.col("_of_" + k)) for k in keys]
+    longer = F.broadcast(longer.drop("_size"))  # one for every ``size`` rows at most
+    return rows.join(longer, same, "left_anti"), rows.join(longer, same, "left_semi")
+
+
 def in_parts(df: DataFrame, keys: list[str], order: list[str], size: int, out: str = "part") -> DataFrame:
     """Each row with the number, from 0, of its part of the group's list in ``order``: ``size`` rows make a part.
 
     Lists grouped by part as well stay short, however many rows a key has.
+    Only groups that need several parts are put in order.
     """
-    return windows.number_rows(df, keys, order, name=out).withColumn(out, F.floor((F.col(out) - 1) / size).cast("int"))
+    whole, longer = by_length(df, keys, size)
+    numbered = windows.number_rows(longer, keys, order, name=out).withColumn(out, F.floor((F.col(out) - 1) / size).cast("int"))
+    return whole.withColumn(out, F.lit(0)).unionByName(numbered)
 
 
 def nest_levels(df: DataFrame, levels: list[tuple[list[str], str]], leaf: list[str]) -> DataFrame:

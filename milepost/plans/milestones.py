@@ -85,9 +85,9 @@ def named_rows(milestones: DataFrame) -> DataFrame:
 LABEL_ORDER_BY = ["plan_finish", "row_id"]
 
 
-def numbered_labels(rows: DataFrame) -> DataFrame:
-    """``label``: X, X1, X2 ... per (project, name) by plan_finish then row_id."""
-    return windows.number_repeats(rows, ["project_code"], "milestone", LABEL_ORDER_BY, out="label")
+def numbered_labels(rows: DataFrame, short: bool = False) -> DataFrame:
+    """``label``: X, X1, X2 ... per (project, name) by plan_finish then row_id; ``short`` if every plan is."""
+    return windows.number_repeats(rows, ["project_code"], "milestone", LABEL_ORDER_BY, out="label", short=short)
 
 
 def number_repeated_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,12 +96,14 @@ def number_repeated_milestones(spark: SparkSession, tables_dir: str) -> DataFram
     return numbered_labels(rows).select("row_id", "project_code", "milestone", "label")
 
 
-def label_list(numbered: DataFrame, keys: tuple[str, ...] = ("project_code",)) -> DataFrame:
-    """Per project (or other ``keys``), labels by date descending, ties by label ascending."""
+def dated_labels() -> Column:
+    """A group's labels of dated rows, by date descending, ties by label ascending."""
     entry = F.struct((-F.unix_micros(F.col("plan_finish"))).alias("k"), F.col("label").alias("label"))
-    return (numbered.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(entry)).alias("_l"))
-            .select(*keys, F.transform("_l", lambda e: e["label"]).alias("labels")))
+    return F.transform(F.sort_array(F.collect_list(F.when(F.col("plan_finish").isNotNull(), entry))), lambda e: e["label"])
+
+
+def label_list(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("project_code").agg(dated_labels().alias("labels"))
 
 
 def milestone_label_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,13 +112,16 @@ def milestone_label_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_list(numbered_labels(rows.where(F.col("plan_finish").isNotNull())))
 
 
-def labelled_map(numbered: DataFrame, keys: tuple[str, ...] = ("project_code",)) -> DataFrame:
-    """Per project (and its part, in ``keys``), label -> {date, pcnt}; a label held twice keeps the earlier row."""
-    first = windows.keep_first(numbered.select(*keys, "label", "plan_finish", "pct_complete", "row_id"),
-                               ["project_code", "label"], LABEL_ORDER_BY)
+def labelled_map(numbered: DataFrame, keys: tuple[str, ...] = ("project_code",), **others: Column) -> DataFrame:
+    """Per project (and its part, in ``keys``), label -> {date, pcnt}; a label held twice keeps the earlier row.
+
+    ``others`` are further aggregates of the same groups.
+    """
+    first = windows.number_rows(numbered, ["project_code", "label"], LABEL_ORDER_BY, name="_use", short=True)
     entry = F.struct(F.col("label"), F.struct(F.col("plan_finish").alias("date"),
                                               F.col("pct_complete").alias("pcnt")))
-    return first.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("milestones"))
+    return first.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.when(F.col("_use") == 1, entry))).alias("milestones"),
+                                    *[c.alias(name) for name, c in others.items()])
 
 
 def milestone_map(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,10 +200,17 @@ _PART = ("project_code", "part")
 
 
 def milestone_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Per project and part of its plan, newest first: the map and the list of numbered labels."""
-    numbered = nested.in_parts(ms.numbered_labels(rows), ["project_code"], ["-plan_finish", "label", "row_id"], size)
-    numbered = saved(numbered, "numbered-milestones")
-    return ms.labelled_map(numbered, _PART).join(ms.label_list(numbered.where(F.col("plan_finish").isNotNull()), _PART), list(_PART), "full")
+    """Per project and part of its plan, newest first: the map and the list of numbered labels.
+
+    A plan that fits one record moves to one task and is labelled and listed
+    there; longer ones are put in order by many tasks.
+    """
+    needed = rows.select("project_code", "milestone", "plan_finish", "pct_complete", "row_id").where(F.col("project_code").isNotNull())
+    whole, longer = nested.by_length(needed, ["project_code"], size)
+    whole = ms.numbered_labels(whole.repartition("project_code"), short=True).withColumn("part", F.lit(0))
+    longer = nested.in_parts(ms.numbered_labels(longer), ["project_code"], ["-plan_finish", "label", "row_id"], size)
+    lists = [ms.labelled_map(numbered, _PART, labels=ms.dated_labels()) for numbered in (whole, longer)]
+    return lists[0].unionByName(lists[1]).withColumns({c: F.when(F.size(c) > 0, F.col(c)) for c in ("milestones", "labels")})
 
 
 def with_parts(documents: DataFrame, parts: DataFrame) -> DataFrame:
@@ -263,7 +270,7 @@ def catalog_documents(projects: DataFrame, milestones: DataFrame, positions: Dat
     wanted = DROPPED_STATUSES if dropped else ACTIVE_STATUSES
     chosen = projects.where(folded("status").isin(wanted)).select(
         "project_code", "status", "stage", "business_category", "modality", "program")
-    named = ms.named_rows(milestones).join(chosen.select("project_code"), "project_code", "left_semi")
+    named = ms.named_rows(milestones.select("row_id", "project_code", "milestone", "descriptor", "plan_finish", "pct_complete")).join(chosen.select("project_code"), "project_code", "left_semi")
     miles = (nested.in_parts(named, ["project_code"], ["plan_finish", "milestone", "row_id"], size).groupBy(*_PART).agg(F.sort_array(F.collect_list(F.struct(
         F.col("plan_finish").alias("date"), F.col("milestone").alias("name"), F.col("descriptor").alias("desc"),
         F.col("pct_complete").alias("pcnt")))).alias("Milestones")))

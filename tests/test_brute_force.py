@@ -393,6 +393,28 @@ def test_long_plans_are_published_in_parts(spark, data_root):
     assert max(len(d["labels"]) for d in joined.values()) > 100
 
 
+def test_only_plans_of_several_parts_are_put_in_order(spark, monkeypatch):
+    """Plans that fit one record are listed without sorting the whole table."""
+    from milepost.operators import windows
+    from milepost.plans import portfolio as pf
+
+    ordered, in_pieces = set(), windows.in_pieces
+
+    def watched(df, keys, order):
+        ordered.update(r.project_code for r in df.select("project_code").distinct().collect())
+        return in_pieces(df, keys, order)
+
+    monkeypatch.setattr(windows, "in_pieces", watched)
+    day = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    plans = [(p, m, day + dt.timedelta(days=i), 0.0, 100 * len(p) + i) for p, n in (("A", 3), ("BB", 8)) for i, m in enumerate(["CS", "FIH"] * n)]
+    rows = spark.createDataFrame(plans, "project_code string, milestone string, plan_finish timestamp, pct_complete double, row_id long")
+    parts = {(r.project_code, r.part): r.labels for r in pf.milestone_parts(rows, 10).collect()}
+    assert ordered == {"BB"}
+    assert parts == {("A", 0): ["FIH2", "CS2", "FIH1", "CS1", "FIH", "CS"],
+                     ("BB", 0): [f"{m}{i}" for i in (7, 6, 5, 4, 3) for m in ("FIH", "CS")],
+                     ("BB", 1): ["FIH2", "CS2", "FIH1", "CS1", "FIH", "CS"]}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_study_catalog_feed_against_python(spark, data_root, scale, scratch):
     from collections import defaultdict
