@@ -11,12 +11,16 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +31,8 @@ from milepost.tables import load
 VOCABULARY = "word_bpe_49k.json"
 LEAF_CHARS = 2048
 _UNSPLIT = re.compile(r"[^ \n]+")  # every tokenizer with word ends splits at these two
+_STOPS = ".,;:!?%&$#*()"
+_WORDS = re.compile(rf"[^\W_]++(?=[{_STOPS}]++[ \n])|[^ \n]+")  # the same, and stops after a word stand apart
 _SHORT = 64
 _KNOWN = 400_000
 
@@ -45,25 +51,41 @@ class TreeEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.leaf = leaf_chars
-        self.known = _Known(self.tokenizer)
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+        self.known = _Known(self.tokenizer, self.tokens)
+        self.token_texts = pa.array(self.tokens, pa.string())
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        coded = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.runs = _WORDS if all(coded(a + b) == coded(a) + coded(b) for a in "a1é" for b in _STOPS) else _UNSPLIT
+        self.folds = coded(string.ascii_uppercase) == coded(string.ascii_lowercase)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, without added special tokens."""
-        trees = [self._leaves(t) for t in texts]
-        self.known.learn(set().union(*(leaf[0] for tree in trees for leaf in tree)))
+        return self.encode_lists(texts).to_pylist()
+
+    def encode_lists(self, texts: list[str]) -> pa.ListArray:
+        """The same as one Arrow array."""
+        trees = [self._leaves(self._folded(t)) for t in texts]
         found = []
         for tree in trees:
             while len(tree) > 1:  # joins neighbours, level by level
                 tree = [self._join(*tree[i:i + 2]) if i + 1 < len(tree) else tree[i] for i in range(0, len(tree), 2)]
-            found.append(list(chain.from_iterable(map(self.known.__getitem__, tree[0][0]))))
-        return found
+            found.append(tree[0][0])
+        ids, ends = self.known.ids_of(found)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
+    def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included."""
         if self.tokenizer.decoder is None:  # tokens are then simply set apart by spaces
-            return [" ".join(map(self.tokens.__getitem__, row)) for row in ids]
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.token_texts.take(ids.values)), " ")
+        return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+
+    def _folded(self, text: str) -> str:
+        """The text in lower case where the tokenizer sees no difference, so that fewer runs are new."""
+        if not (self.folds and text.isascii()):
+            return text
+        lower = text.lower()
+        return text if any(t in lower for t in self.added) else lower
 
     def _leaves(self, text: str) -> list[tuple[list, bool, bool]]:
         """Each leaf's unsplit runs, and whether its first and last character belong to one."""
@@ -74,7 +96,7 @@ class TreeEncoder:
         leaves = []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             part = text[a:b]
-            leaves.append((_UNSPLIT.findall(part), part[:1] not in ("", " ", "\n"), part[-1:] not in ("", " ", "\n")))
+            leaves.append((self.runs.findall(part), part[:1] not in ("", " ", "\n"), part[-1:] not in ("", " ", "\n")))
         return leaves
 
     def _join(self, left: tuple, right: tuple) -> tuple:
@@ -113,23 +135,59 @@ class TreeEncoder:
 
 
 class _Known(dict):
-    """Ids of short runs, learned in batches; others are encoded when asked for."""
+    """Places of short runs' ids in one array, learned in batches; others are encoded when asked for."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, tokens: list[str]):
         super().__init__()
         self.tokenizer = tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.array([bool(suffix) and t.endswith(suffix) for t in tokens])
+        self.ids, self.starts = array("i"), array("q", [0])
+
+    def __missing__(self, run: str | Run) -> int:
+        """Where the ids of a run stand that is too long to remember."""
+        self.ids.extend(run.ids if isinstance(run, Run) else self.tokenizer.encode(run, add_special_tokens=False).ids)
+        self.starts.append(len(self.ids))
+        return len(self.starts) - 2
+
+    def learn(self, runs: set[str | Run]) -> None:
+        new = [r for r in runs if isinstance(r, str) and len(r) <= _SHORT]
+        words = [r for r in new if r.isascii() and r.isalpha()]
+        if words and self._learn_words(words):
+            new = [r for r in new if not (r.isascii() and r.isalpha())]
+        for run, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[run] = len(self.starts) - 1
+            self.ids.extend(coded.ids)
+            self.starts.append(len(self.ids))
+
+    def _learn_words(self, words: list[str]) -> bool:
+        """Encode words of letters at once, which takes half the time, if each has one word end to tell them apart."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.int32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words) or ends[-1] != len(ids):
+            return False
+        self.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words)), strict=True))
+        self.starts.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.tobytes())
+        return True
 
-    def __missing__(self, run: str | Run) -> list[int]:
-        if isinstance(run, Run):
-            return run.ids
-        return self.tokenizer.encode(run, add_special_tokens=False).ids
-
-    def learn(self, runs: set[str]) -> None:
-        if len(self) > _KNOWN:
+    def ids_of(self, rows: list[list[str | Run]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all rows' runs, and where each row's begin, plus the end."""
+        if len(self.starts) > _KNOWN:
             self.clear()
-        new = [r for r in runs.difference(self) if len(r) <= _SHORT]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update((r, e.ids) for r, e in zip(new, coded, strict=True))
+            self.ids, self.starts = array("i"), array("q", [0])
+        first = np.zeros(len(rows) + 1, np.int64)
+        np.cumsum([len(r) for r in rows], out=first[1:])
+        runs = list(chain.from_iterable(rows))
+        at = np.fromiter(map(self.get, runs, repeat(-1)), np.int64, len(runs))
+        new = np.flatnonzero(at < 0)
+        self.learn({runs[i] for i in new})
+        at[new] = [self[runs[i]] for i in new]
+        starts, ids = np.array(self.starts), np.array(self.ids, np.int32)
+        sizes = starts[at + 1] - starts[at]
+        ends = np.zeros(len(at) + 1, np.int64)
+        np.cumsum(sizes, out=ends[1:])
+        return ids[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], sizes)], ends[first]
 
 
 class Run:
@@ -191,10 +249,9 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, leaf_chars:
         encoder = encoder_for(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), leaf_chars)
         for batch in batches:
             for at, texts in pieces(batch.column("text")):
-                ids = encoder.encode([t.decode() for t in texts])
+                ids = encoder.encode_lists([t.decode() for t in texts])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)).cast(pa.int64()), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array(encoder.decode(ids), pa.string())], ["doc_id", "ids", "decoded"])
+                    [batch.column("doc_id").slice(at, len(texts)).cast(pa.int64()), ids, encoder.decode(ids)], ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 

@@ -96,6 +96,15 @@ def test_encoding_equals_encoding_at_once(spark, leaf):
     assert got == want
 
 
+def test_a_word_is_learned_once_whatever_its_case_and_the_stops_after_it():
+    coder = encoding.TreeEncoder(os.path.join(os.environ["TOKENIZER_DIR"], encoding.VOCABULARY))
+    text = "Harbour. harbour, HARBOUR!! harbour"
+    assert coder.encode([text])[0] == coder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(coder.known) == {"harbour", ".", ",", "!!"}
+    special = "<|ENDOFTEXT|> <|endoftext|>"  # only the second is a special token
+    assert coder.encode([special])[0] == coder.tokenizer.encode(special, add_special_tokens=False).ids
+
+
 def test_joins_inside_long_unsplit_text():
     from hypothesis import given, settings
     from hypothesis import strategies as st
