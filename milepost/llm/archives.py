@@ -121,6 +121,23 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])]
 
 
+def placed_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """Every page's payload where its record is written, and the page that it may refer to.
+
+    Equal payloads are found by digests alone, so payloads move once.
+    """
+    payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
+    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
+    known = rows.where(F.length("payload") >= least_bytes).select("page_id", "digest")
+    newest = known.groupBy("digest").agg(F.max("page_id").alias("newest"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    record = F.concat_ws(":", "page_id", "digest")
+    copies = known.distinct().join(newest, "digest").select(record.alias("of"), "newest")
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumn("record", record).repartition(n, "record")
+    return (placed.join(copies, F.col("record") == F.col("of"), "left").sortWithinPartitions("page_id", "digest", "url")
+            .select("page_id", "url", "payload", "newest", F.col("of").isNotNull().alias("shared"), "digest"))
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, frame_bytes: int = FRAME_BYTES) -> DataFrame:
     """Write a record for every row of ``pages(page_id, url, html)`` below ``folder``; returns the index.
 
@@ -133,13 +150,6 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, frame_by
     leaves at most a file that nothing refers to. ``folder`` is any place that
     Arrow's file systems reach from the executors.
     """
-    payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
-    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    newest = (rows.where(F.length("payload") >= least_bytes).groupBy(F.col("digest").alias("of"))
-              .agg(F.max("page_id").alias("newest"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ready = (rows.join(newest, F.col("digest") == F.col("of"), "left").repartition(n, "page_id").sortWithinPartitions("page_id", "digest", "url")
-             .select("page_id", "url", "payload", "newest", F.col("of").isNotNull().alias("shared"), "digest"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = before = None
@@ -166,7 +176,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, frame_by
             store.close()
             out.close()
 
-    return saved(ready.mapInArrow(write, INDEX), "archive-index")
+    return saved(placed_records(pages, least_bytes).mapInArrow(write, INDEX), "archive-index")
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,13 @@ from rows import documents, odd_texts, prose
 from milepost.llm import archives, chats, encoding, fingerprints, lines, mixing, quality, shards, similarity, suffixes
 
 
+def test_payloads_move_once_on_their_way_to_the_archives(spark, capsys):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i % 3)) for i in range(30)], "page_id long, url string, html string")
+    archives.placed_records(pages).explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert len(shuffles) > 1 and sum("payload" in part.split("Arguments")[0] for part in shuffles) == 1
+
+
 @pytest.mark.parametrize("frame", [300, 1 << 20])
 def test_archives_round_trip(spark, scratch, frame):
     pages = [(1, "http://a.example/ü x", "<p>same</p>"), (2, None, "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u", None), (4, "u", ""),
