@@ -188,7 +188,7 @@ def test_fisher_yates_reaches_every_order():
 
 def test_empty_tables(spark, scratch):
     none = documents(spark, [])
-    results = [fingerprints.fingerprint_edits(none), quality.quality_verdicts(none), encoding.encode_documents(none), lines.repeated_lines(none),
+    results = [fingerprints.fingerprint_edits(none), quality.quality_verdicts(none), encoding.encode_documents(none), lines.repeated_lines(none), lines.repeated_passages(none),
                suffixes.without_repeats(none), suffixes.strip_repeats(none), similarity.link_documents(none), similarity.one_of_each(none),
                mixing.mix_sources(none), mixing.mixed_documents(none), shards.write_shards(none, f"{scratch}/none")]
     pages = spark.createDataFrame([], "page_id long, url string, html string")

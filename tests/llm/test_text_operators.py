@@ -263,6 +263,46 @@ def test_earliest_of_equal_lines_stays(spark):
     assert lines.repeated_lines(documents(spark)).count() == documents(spark).count()
 
 
+def _passages_by_hand(docs, length):
+    """The same rule word by word: a word goes if it lies in ``length`` words that stood earlier."""
+    seen, kept = set(), {}
+    for doc_id, text in sorted(docs):
+        found = text.lower().split()
+        gone = set()
+        for i in range(len(found) - length + 1):
+            passage = tuple(found[i:i + length])
+            if passage in seen:
+                gone.update(range(i, i + length))
+            seen.add(passage)
+        kept[doc_id] = [w for i, w in enumerate(text.split()) if i not in gone]
+    return kept
+
+
+def test_passages_that_begin_and_end_inside_lines_are_found(spark):
+    shared, short = prose(31, 60), prose(32, 49)
+    texts = [prose(n, 40 + n) + " " + (shared, short)[n % 2].upper() + " " + prose(50 + n, 30) for n in range(12)]
+    texts += [texts[3], shared, "é " + shared.replace(" ", " \n ") + " é", "la la la " * 40, prose(33, 3000), prose(34, 10) + prose(33, 3000)[700:9000], "", "one"]
+    docs = list(enumerate(texts))
+    got = lines.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split() for r in got} == _passages_by_hand(docs, 50)
+    for r in got:
+        # What is left and what was removed make up the text.
+        removed = sum(len(texts[r.doc_id][s.start:s.end].split()) for s in r.removed)
+        assert removed + len(r.text.split()) == len(texts[r.doc_id].split())
+    assert [len(r.removed) for r in sorted(got)[:4]] == [0, 0, 1, 0]
+
+
+def test_documents_that_share_only_short_lines_stay_whole(spark):
+    # Made-up pages that share a footer, and two that share a paragraph written without spaces.
+    paragraph = "同じ段落が空白なしで書かれている。" * 5
+    docs = [(1, f"one\nAll rights reserved.\n{paragraph}"), (2, "two\nall rights  reserved."), (3, f"three{paragraph}\nthree"), (None, None)]
+    got = {r.doc_id: (r.text, [tuple(s) for s in r.removed], [tuple(s) for s in r.repeated_lines])
+           for r in lines.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[2] == (docs[1][1], [], [(4, 25)]) and got[None] == ("", [], [])
+    assert got[3] == ("three\nthree", [(5, 5 + len(paragraph))], [])
+    assert lines.repeated_passages(documents(spark)).count() == documents(spark).count()
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(spark):
     # Made-up pages that share a footer and a paragraph written without spaces.
     paragraph = "同じ段落が空白なしで書かれている。" * 5
