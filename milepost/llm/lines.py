@@ -173,7 +173,8 @@ def _later_passages(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.select(_id().alias("id"), F.xxhash64("doc_id", "text").alias("key"), F.lower("text").alias("plain"))
     # Marking the lines twice takes less than writing them all down.
     marked = texts.mapInArrow(_marked_lines(length), "id long, key long, at int, line long, around long")
-    twice = marked.groupBy("line").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("line")
+    # Those that stand twice are stored, so that the join can split the places of a very common line.
+    twice = saved(marked.groupBy("line").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("line"), "common-lines")
     place = F.struct("id", "key", "at").alias("place")
     lines = saved(marked.join(twice, "line", "left_semi").select("line", "around", place), "marked-lines")
     kinds = saved(lines.groupBy("line", "around").agg(F.min("place").alias("first"), F.max("place").alias("last")), "kinds")
