@@ -141,6 +141,17 @@ def test_repeated_bytes_match_brute_force(spark, length):
             assert key not in got
 
 
+def test_substring_dedup_returns_the_remaining_text(spark, scratch):
+    shared, head, tail = prose(40, 150), prose(41, 80), prose(42, 80)
+    texts = [f"{head} #{shared}# {tail}", f"<{shared}>", prose(43, 200), shared[:399], "é" * 199 + "a", None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/shared/documents.parquet")
+    got = {r.doc_id: r for r in suffixes.substring_dedup(spark, f"{scratch}/shared").collect()}
+    assert [got[i].text for i in range(7)] == [f"{head} ## {tail}", "<>", *texts[2:5], "", ""]
+    for r in got.values():
+        assert r.kept_sha256 == hashlib.sha256(r.text.encode()).hexdigest()
+        assert len(r.text.encode()) == r.n_bytes - r.n_removed
+
+
 def test_stripped_documents_keep_columns_and_lose_later_repeats(spark):
     docs = documents(spark)
     got = suffixes.strip_repeats(docs)
