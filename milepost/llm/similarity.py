op10_near_copies: work out the ties between sets once

Symptom: Finding near copies spends most of its JVM time on shingle names, and sorts the same names several times.
Evidence: The search for components reads its links three times, and each time Spark joined and sorted all names of the candidate sets again; over 0.1 GB of documents 6.8 million names were unnested for 3.4 million that exist.
Fix: The ties are written to the scratch folder once, as other intermediate tables are, and the components are found from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1098 -> 855 s, shuffle 4.06 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.12 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 13389 -> 9110 s, shuffle 62.20 -> 51.45 GB, spill 12.52 -> 10.62 GB, read 24.97 -> 21.95 GB, longest task 71 -> 57 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 0.6 GB of input CPU 1346 -> 1024 s, shuffle 2.13 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.97 GB, longest task 69 -> 54 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -127,7 +127,7 @@ def tie_families(sets: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("name")))
     ties = (names.join(shared, "name").withColumn("place", place).where(F.col("place") >= F.ceil(F.col("size") * PERCENT / 100))
             .select(F.col("set_id").alias("a"), F.col("least").alias("b")))
-    return components(ties.distinct())
+    return components(saved(ties.distinct(), "ties"))  # the links are read several times
 
 
 def _family_links(key: tuple, table: pa.Table) -> pa.Table:

@@ -249,6 +249,16 @@ def test_pages_with_a_common_footer_are_no_family(spark):
     _check_links(documents(spark, texts))
 
 
+def test_ties_are_worked_out_once(spark, monkeypatch):
+    tied, components = [], similarity.components
+    monkeypatch.setattr(similarity, "components", lambda links: tied.append(links) or components(links))
+    rows = [(1, [1, 2, 3, 4, 5]), (1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4, 5, 6]), (3, [7, 8]), (4, []), (5, None), (None, [1, 2, 3, 4, 5])]
+    sets = spark.createDataFrame(rows, "set_id long, names array<long>")
+    assert {r.node: r.component for r in similarity.tie_families(sets).collect() if r.node in (1, 2)} == {1: 1, 2: 1}
+    plan = tied[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Window" not in plan and "Generate" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     kept = similarity.one_of_each(docs)
