op10_near_copies: look shared shingles up in the fewer places

Symptom: Searching a family of near copies takes more Python time than naming all the shingles of its texts.
Evidence: A set is usually kept with a few others only, but each of its hundred or more long lists was searched for them in a call of its own; 4,740 sets took 18.6 CPU seconds.
Fix: Where fewer sets are kept than lists are long, the names of the long lists are looked up in those sets, one search for each set. Otherwise the lists are searched as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1098 -> 855 s, shuffle 4.06 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.12 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 13389 -> 9110 s, shuffle 62.20 -> 51.45 GB, spill 12.52 -> 10.62 GB, read 24.97 -> 21.95 GB, longest task 71 -> 57 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 0.6 GB of input CPU 1346 -> 1024 s, shuffle 2.13 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.97 GB, longest task 69 -> 54 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -5,7 +5,8 @@ similarity of at least 0.8. Every shingle has an inverted list of the documents
 that hold it, and a linked document must occur in at least T of another's
 lists. DivideSkip finds those without reading the longest lists: it merges the
 short ones, keeps what occurs often enough there, and looks that up in the long
-ones by binary search.
+ones by binary search. Where fewer sets are kept than lists are long, the names
+of the long lists are looked up in those sets instead, which counts the same.
 
 This is done in three steps, each over fewer documents. Over the whole corpus the
 lists are those of a signature, the 64 smallest shingle names of each document,
@@ -82,6 +83,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "text_key", "n_shingles", "set_id", "signature"])
 
 
+def among(values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Which of the values are in the sorted row, by binary search."""
+    return row[np.minimum(np.searchsorted(row, values), len(row) - 1)] == values
+
+
 def search(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
     """For each set, the sets linked to it, by DivideSkip over the inverted lists of all."""
     sizes = np.array([len(s) for s in sets])
@@ -100,10 +106,12 @@ def search(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         found = np.flatnonzero(seen >= least - skipped)
         found = found[(found != q) & (100 * np.minimum(sizes[found], len(own)) >= PERCENT * np.maximum(sizes[found], len(own)))]
         shared = seen[found]
-        for i in long if len(found) else ():
-            row = holder[begin[i]:end[i]]
-            at = np.searchsorted(row, found)
-            shared += row[np.minimum(at, len(row) - 1)] == found
+        if len(found) < len(long):  # fewer sets than lists: look the lists' names up in each set
+            skipped_names = np.sort(own[long])
+            shared += np.array([np.count_nonzero(among(skipped_names, sets[f])) for f in found], np.int64)
+        else:
+            for i in long:
+                shared += among(found, holder[begin[i]:end[i]])
         yield q, found[100 * shared >= PERCENT * (sizes[found] + len(own) - shared)]
 
 

@@ -249,6 +249,23 @@ def test_pages_with_a_common_footer_are_no_family(spark):
     _check_links(documents(spark, texts))
 
 
+def test_search_looks_up_what_is_fewer(monkeypatch):
+    lookups, among = [], similarity.among
+    monkeypatch.setattr(similarity, "among", lambda values, row: lookups.append(len(values)) or among(values, row))
+
+    def check(texts):
+        lookups.clear()
+        sets = [set(s.tolist()) for s in similarity.shingle_sets([t.encode() for t in texts])]
+        for q, found in similarity.search(similarity.shingle_sets([t.encode() for t in texts])):
+            assert found.tolist() == [i for i, s in enumerate(sets) if i != q and 100 * len(s & sets[q]) >= 80 * len(s | sets[q])]
+        return len(lookups)
+
+    long = prose(21, 900)
+    assert check([long, prose(22, 10) + " " + long, prose(23, 700), long[:len(long) // 2]]) == 2  # one for each copy, not for each list
+    many = [prose(24, 30) + f" {i}" for i in range(60)]
+    assert 0 < check([*many, prose(25, 3)]) < 60 * 30  # one for each list, not for each copy
+
+
 def test_ties_are_worked_out_once(spark, monkeypatch):
     tied, components = [], similarity.components
     monkeypatch.setattr(similarity, "components", lambda links: tied.append(links) or components(links))
