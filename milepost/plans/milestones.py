@@ -7,7 +7,7 @@ A few projects own a large share of all rows, so every per-project result here
 is a grouped aggregation (combined map-side before the shuffle) or a join of
 rows against a table already reduced to one row per key. Row numbering is the
 ``number_rows`` over pieces of the order, which spreads one large group over many
-tasks. Arrays and maps per project are built only where the project's list is
+tasks; short plans are numbered by one task each. Arrays and maps per project are built only where the project's list is
 itself the output.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.common import blank, folded
-from milepost.operators import joins, reshape, windows
+from milepost.operators import joins, nested, reshape, windows
 from milepost.operators.rules import recode
 from milepost.tables import load
 
@@ -83,6 +83,8 @@ def named_rows(milestones: DataFrame) -> DataFrame:
 # --- Numbering, labels and lists --------------------------------------------
 
 LABEL_ORDER_BY = ["plan_finish", "row_id"]
+# A plan of up to so many rows is numbered by one task, a longer one by several.
+ROWS_PER_TASK = 10_000
 
 
 def numbered_labels(rows: DataFrame, short: bool = False) -> DataFrame:
@@ -127,7 +129,10 @@ def labelled_map(numbered: DataFrame, keys: tuple[str, ...] = ("project_code",),
 def milestone_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = named_rows(load(spark, tables_dir, "milestones", ["row_id", "project_code", "milestone",
                                                              "plan_finish", "pct_complete"]))
-    return labelled_map(numbered_labels(rows))
+    whole, longer = nested.by_length(rows, ["project_code"], ROWS_PER_TASK)
+    # A short plan moves to one task once, and is numbered and mapped there.
+    numbered = [numbered_labels(whole.repartition("project_code"), short=True), numbered_labels(longer)]
+    return labelled_map(numbered[0]).unionByName(labelled_map(numbered[1]))
 
 
 def joined_descriptors(values: Column, sep: str) -> Column:

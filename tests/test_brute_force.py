@@ -415,6 +415,51 @@ def test_only_plans_of_several_parts_are_put_in_order(spark, monkeypatch):
                      ("BB", 1): ["FIH2", "CS2", "FIH1", "CS1", "FIH", "CS"]}
 
 
+def _plans(spark, scratch):
+    """A milestones folder, and per project its labels with the rows they name, from plain Python.
+
+    BB has the only plan of more than 10 rows. There are plans without a project, rows without a name or date,
+    repeated rows, and a real name that equals a numbered label.
+    """
+    day = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    plans = [("A", "CS", 5), ("A", "CS", 2), ("A", "CS1", 9), ("A", "CS", None), ("A", None, 1), (None, "FIH", 4), (None, "FIH", 3), (None, "FIH", None), ("C", None, 1)]
+    plans += [("BB", m, i % 7) for i in range(9) for m in ("CS", "FIH")]
+    rows = [(i, p, m, None if d is None else day + dt.timedelta(days=d), float(i)) for i, (p, m, d) in enumerate(plans)]
+    spark.createDataFrame(rows + rows[:12], "row_id long, project_code string, milestone string, plan_finish timestamp, pct_complete double") \
+        .write.parquet(f"{scratch}/milestones.parquet")
+    seen, want = {}, {}
+    for i, p, m, d, pct in sorted(rows, key=lambda r: (r[3] is None, r[3] or day, r[0])):
+        if m is not None:
+            k = seen[p, m] = seen.get((p, m), -1) + 1
+            want.setdefault(p, []).append((i, f"{m}{k or ''}", d and d.replace(tzinfo=None), pct))
+    return scratch, want
+
+
+def _ordered_projects(monkeypatch):
+    """The projects whose rows are put in order by many tasks from now on."""
+    from milepost.operators import windows
+
+    ordered, in_pieces = set(), windows.in_pieces
+
+    def watched(df, keys, order):
+        ordered.update(r.project_code for r in df.select("project_code").distinct().collect())
+        return in_pieces(df, keys, order)
+
+    monkeypatch.setattr(windows, "in_pieces", watched)
+    return ordered
+
+
+def test_only_long_plans_are_put_in_order_for_their_map(spark, scratch, monkeypatch):
+    from milepost.plans import milestones as ms
+
+    monkeypatch.setattr(ms, "ROWS_PER_TASK", 10, raising=False)
+    ordered, (tables, plans) = _ordered_projects(monkeypatch), _plans(spark, scratch)
+    got = ms.milestone_map(spark, tables).selectExpr("project_code", "transform_values(milestones, (k, v) -> struct(cast(v.date as timestamp_ntz) as date, v.pcnt)) as m").collect()
+    want = {p: {label: (d, pct) for _, label, d, pct in reversed(rows)} for p, rows in plans.items()}  # the earlier row stays
+    assert len(got) == len(want) and {r.project_code: {k: tuple(v) for k, v in r.m.items()} for r in got} == want
+    assert ordered == {"BB"}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_study_catalog_feed_against_python(spark, data_root, scale, scratch):
     from collections import defaultdict
