number_repeated_milestones: put only long plans in order by pieces

Symptom: Numbering repeated milestones shuffles several times the size of the table it reads.
Evidence: All rows were dealt out in order of the whole table, counted for each name and piece, and then dealt out again to be numbered. That spreads a very long plan over many tasks, but most plans have few rows.
Fix: Plans of up to 10,000 rows are numbered by one task each after a single shuffle by project and name. Longer ones are numbered in pieces as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 573 -> 502 s, shuffle 2.34 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.83 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 2116 -> 2039 s, shuffle 14.39 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 11.22 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 471 -> 620 s, shuffle 2.21 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.79 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 268 -> 436 MB.

@@ -95,7 +95,9 @@ def numbered_labels(rows: DataFrame, short: bool = False) -> DataFrame:
 def number_repeated_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = named_rows(load(spark, tables_dir, "milestones", ["row_id", "project_code", "milestone",
                                                              "plan_finish"]))
-    return numbered_labels(rows).select("row_id", "project_code", "milestone", "label")
+    whole, longer = nested.by_length(rows, ["project_code"], ROWS_PER_TASK)
+    numbered = numbered_labels(whole, short=True).unionByName(numbered_labels(longer))
+    return numbered.select("row_id", "project_code", "milestone", "label")
 
 
 def dated_labels() -> Column:

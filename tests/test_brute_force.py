@@ -460,6 +460,16 @@ def test_only_long_plans_are_put_in_order_for_their_map(spark, scratch, monkeypa
     assert ordered == {"BB"}
 
 
+def test_only_long_plans_are_put_in_order_to_be_numbered(spark, scratch, monkeypatch):
+    from milepost.plans import milestones as ms
+
+    monkeypatch.setattr(ms, "ROWS_PER_TASK", 10)
+    ordered, (tables, plans) = _ordered_projects(monkeypatch), _plans(spark, scratch)
+    got = sorted((r.row_id, r.project_code, r.label) for r in ms.number_repeated_milestones(spark, tables).collect())
+    assert got == sorted((i, p, label) for p, rows in plans.items() for i, label, _, _ in rows)
+    assert ordered == {"BB"}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_study_catalog_feed_against_python(spark, data_root, scale, scratch):
     from collections import defaultdict
